@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever shipped whole to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting the side; beyond the bound Spark shuffles both sides.
+
+    Use for sides whose size is bounded by configuration (topic partitions,
+    consumer groups), never by the data volume.
+    """
+    n = side.count()
+    return F.broadcast(side) if n <= max_rows else side

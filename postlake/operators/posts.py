@@ -93,13 +93,14 @@ def reject_reason(value: Column, corrupt: Column, data: Column, timestamp_ms: Co
     )
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Every non-empty record with its input columns, `reason` and the post columns.
 
-    Post columns are meaningful only where `reason` is null.  Copies of a record
-    are kept; callers decide whether to collapse them.
+    Post columns are meaningful only where `reason` is null.  With `keep_empty`,
+    null and empty values are kept too, with the reason 'empty'.  Copies of a
+    record are kept; callers decide whether to collapse them.
     """
-    parsed = parse_envelope(drop_empty(messages))
+    parsed = parse_envelope(messages if keep_empty else drop_empty(messages))
     enriched = parsed.select(
         *[F.col(c) for c in messages.columns],
         F.col("corrupt"),
@@ -107,6 +108,8 @@ def classify(messages: DataFrame) -> DataFrame:
         *post_columns(F.col("data"), F.col("includes")),
     )
     reason = reject_reason(F.col("value"), F.col("corrupt"), F.col("data"), F.col("timestamp_ms"))
+    if keep_empty:
+        reason = F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, F.lit("empty")).otherwise(reason)
     return enriched.select(
         *[F.col(c) for c in messages.columns],
         reason.alias("reason"),

@@ -14,21 +14,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must name storage that every executor reaches; it is
     never replaced by a machine-local folder.  Only a local-mode session without
-    the setting gets a private temporary folder, which is then recorded in the
-    session so later calls agree.
+    the setting gets a private temporary folder, which is then recorded as the
+    context's checkpoint folder so later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage such as HDFS or S3"
         )
     root = tempfile.mkdtemp(prefix="postlake-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
