@@ -27,7 +27,9 @@ _TABLE_SCHEMA = T.StructType(
     + [T.StructField("writer", T.StringType()), T.StructField("batch", T.LongType())]
 )
 
-VERSION_ORDER = [F.col(c).desc() for c in schemas.VERSION_COLUMNS]
+def version_order() -> list:
+    """Newest version first: greatest arrival time, then partition, then offset."""
+    return [F.col(c).desc() for c in schemas.VERSION_COLUMNS]
 
 
 def with_versions(deliveries: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def latest_per_key(rows: DataFrame, key: list[str], order: list) -> DataFrame:
 
 def latest_versions(versioned_posts: DataFrame) -> DataFrame:
     """One row per id: its greatest version."""
-    return latest_per_key(versioned_posts, ["id"], VERSION_ORDER)
+    return latest_per_key(versioned_posts, ["id"], version_order())
 
 
 def current_posts(messages: DataFrame, with_version_columns: bool = False) -> DataFrame:

@@ -10,8 +10,6 @@ from postlake.plans.post_reports import current
 from postlake.sources.landing import clean_lines
 from postlake.sources.tables import read_feed_lines
 
-LINE_ORDER = [F.col("file_name").desc(), F.col("line_no").desc()]
-
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Cleaned, non-blank lines validated and enriched exactly like feed values."""
@@ -22,7 +20,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def landing_posts(lines: DataFrame) -> DataFrame:
     """Current posts of a set of landing lines: per id, the line with the greatest (file, line)."""
     valid = classify_lines(lines).where(F.col("reason").isNull())
-    return latest_per_key(valid, ["id"], LINE_ORDER).select(*schemas.POST_COLUMNS)
+    return latest_per_key(valid, ["id"], [F.col("file_name").desc(), F.col("line_no").desc()]).select(*schemas.POST_COLUMNS)
 
 
 def landing_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A table written as a single Parquet row group is read by one task, which
+    would then parse every JSON value alone.  Large tables have far more
+    splits than cores and are left as they are, so this never adds a
+    shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table, with its declared schema when it has one."""
     reader = spark.read
     schema = _DECLARED.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return spread(reader.parquet(table_path(data_dir, name)))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
