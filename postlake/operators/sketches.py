@@ -1,0 +1,70 @@
+"""Heavy hitters from bounded memory: mergeable Misra-Gries summaries.
+
+Each task reduces its share of the items to at most `counters` counters:
+whenever more are held, the (counters+1)-th largest count is subtracted from
+all of them and non-positive ones are dropped.  The subtracted amounts (the
+summary's `delta`) bound how far any counter undercounts.  Task summaries are
+then merged with Spark (sum per item, one more reduction), so no task ever
+holds more than one partition's distinct items plus the counters.
+
+Reported counts are the merged counters plus the total delta: never below an
+item's true count, and above it by at most T / (counters + 1) for T items.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "item string, count long, delta long"
+
+
+def _summaries(counters: int):
+    # Everything the tasks run is defined inside this closure, so it is shipped
+    # by value and needs nothing but pandas on the executors.
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        delta = 0
+        for batch in batches:
+            counts = counts.add(batch["item"].value_counts(), fill_value=0).astype("int64")
+            if len(counts) > counters:
+                threshold = int(counts.nlargest(counters + 1).iloc[-1])
+                counts = counts - threshold
+                counts = counts[counts > 0]
+                delta += threshold
+        rows = pd.DataFrame({"item": counts.index.astype(object), "count": counts.values, "delta": 0})
+        # One row without an item carries the task's delta.
+        yield pd.concat([rows, pd.DataFrame({"item": [None], "count": [0], "delta": [delta]})], ignore_index=True)
+
+    return summarize
+
+
+def heavy_hitters(items: DataFrame, k: int, epsilon: float = 0.001) -> DataFrame:
+    """Top k items of column `item` with counts that overestimate by at most epsilon * T.
+
+    Output: item, n_approx; ordered by n_approx descending, then item.
+    """
+    counters = int(1 / epsilon)
+    partial = (
+        items.select(F.col("item").cast("string"))
+        .where(F.col("item").isNotNull())
+        .mapInPandas(_summaries(counters), _SUMMARY_SCHEMA)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    partial_delta = partial.agg(F.coalesce(F.sum("delta"), F.lit(0))).first()[0]
+    merged = partial.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
+    top = merged.orderBy(F.col("count").desc(), F.col("item")).limit(counters + 1).collect()
+    threshold = top[counters]["count"] if len(top) > counters else 0
+    delta = int(partial_delta) + int(threshold)
+    result = (
+        merged.where(F.col("count") > threshold)
+        .select("item", (F.col("count") - threshold + delta).alias("n_approx"))
+        .orderBy(F.col("n_approx").desc(), F.col("item"))
+        .limit(k)
+    )
+    # The k rows are small; materialise them so the summaries can be released.
+    rows = result.collect()
+    partial.unpersist()
+    return items.sparkSession.createDataFrame(rows, "item string, n_approx long")

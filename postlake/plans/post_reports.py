@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions import text, times
 from postlake.operators import posts as post_ops
-from postlake.operators import reports
+from postlake.operators import reports, sketches
 from postlake.operators.versions import current_posts
 from postlake.sources.tables import read_documents, read_messages
 
@@ -186,6 +186,13 @@ def text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.text_length_quantiles(current(spark, data_dir))
 
 
+def top_hashtags_approx(spark: SparkSession, data_dir: str, k: int = 20, epsilon: float = 0.001) -> DataFrame:
+    """Heavy-hitter hashtags by uses, from bounded-memory summaries; counts overestimate by <= epsilon * T."""
+    items = current(spark, data_dir).select(F.explode("hashtags").alias("item"))
+    hitters = sketches.heavy_hitters(items, k, epsilon)
+    return hitters.select(F.col("item").alias("tag"), F.col("n_approx").alias("n_uses_approx"))
+
+
 # --- free prose -----------------------------------------------------------------------
 
 
