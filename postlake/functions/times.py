@@ -24,7 +24,7 @@ def timestamp_ms(created_at: Column) -> Column:
 
 def utc_day(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond value, independent of the session zone."""
-    return F.to_date(F.timestamp_millis(ms).cast("timestamp_ntz"))
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
 
 
 def utc_hour(ms: Column) -> Column:

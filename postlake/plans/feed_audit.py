@@ -13,6 +13,29 @@ from postlake.operators import joins
 from postlake.operators import posts as post_ops
 from postlake.sources.tables import read_messages
 
+# DuckDB statement of what offset_gaps returns, over a view named post_messages.
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT "partition", "offset" FROM post_messages),
+n AS (SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS n_missing
+FROM n
+WHERE nxt - "offset" > 1
+"""
+
+# DuckDB statement of what partition_skew returns, over a view named post_messages.
+PARTITION_SKEW_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", key FROM post_messages),
+t AS (SELECT "partition", count(*) AS n_records, count(DISTINCT key) AS n_keys FROM r GROUP BY 1),
+k AS (SELECT "partition", key, count(*) AS n FROM r WHERE key IS NOT NULL GROUP BY 1, 2),
+top AS (
+  SELECT "partition", key AS top_key, n,
+         row_number() OVER (PARTITION BY "partition" ORDER BY n DESC, key) AS rk
+  FROM k
+)
+SELECT t."partition", n_records, n_keys, top_key, CAST(top.n AS DOUBLE) / n_records AS top_key_share
+FROM t LEFT JOIN top ON t."partition" = top."partition" AND top.rk = 1
+"""
+
 REASON_COLUMNS = {
     "blank": "n_blank",
     "malformed": "n_malformed",
