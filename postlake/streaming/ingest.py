@@ -67,16 +67,14 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> dict:
             F.count_if(F.col("reason").isNull()).alias("n_posts"),
             F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "empty")).alias("n_rejected"),
         ).first()
-        posts = (
-            versions.with_versions(records.where(F.col("reason").isNull()))
-            .select(*schemas.POST_COLUMNS, *schemas.VERSION_COLUMNS)
-            .dropDuplicates(["version_partition", "version_offset"])
+        # Both writes are narrow (no shuffle).  A re-read copy of a record is
+        # written again as an identical version or reject, which readers collapse.
+        posts = versions.with_versions(records.where(F.col("reason").isNull())).select(
+            *schemas.POST_COLUMNS, *schemas.VERSION_COLUMNS
         )
         versions.write_versions(posts, paths.table, paths.writer, batch_id)
-        rejects = (
-            records.where(F.col("reason").isNotNull() & (F.col("reason") != "empty"))
-            .select("value", "partition", "offset", "reason")
-            .dropDuplicates(post_ops.DELIVERY_KEY)
+        rejects = records.where(F.col("reason").isNotNull() & (F.col("reason") != "empty")).select(
+            "value", "partition", "offset", "reason"
         )
         rejects.write.mode("overwrite").parquet(f"{paths.rejects}/writer={paths.writer}/batch={batch_id}")
         metrics = {
@@ -129,4 +127,6 @@ def read_metrics(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.schema(schemas.REJECT_SCHEMA).parquet(f"{paths.rejects}/writer={paths.writer}")
+    """Rejected records with their reason, each (partition, offset) once."""
+    rejects = spark.read.schema(schemas.REJECT_SCHEMA).parquet(f"{paths.rejects}/writer={paths.writer}")
+    return rejects.select(*schemas.REJECT_SCHEMA.fieldNames()).dropDuplicates(post_ops.DELIVERY_KEY)
