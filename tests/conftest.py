@@ -40,3 +40,26 @@ def odd_dir(test_data_dir):
 @pytest.fixture(scope="session")
 def sf_small(test_data_dir):
     return os.path.join(test_data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def deliveries(spark, odd_dir):
+    """Valid deliveries of the odd feed, one per (partition, offset), as Python rows."""
+    from postlake.operators import posts as post_ops
+    from postlake.sources.tables import read_messages
+
+    unique = {}
+    for r in post_ops.valid_deliveries(read_messages(spark, odd_dir)).collect():
+        unique[(r["partition"], r["offset"])] = r
+    return list(unique.values())
+
+
+@pytest.fixture(scope="session")
+def current_rows(deliveries):
+    """Current posts recomputed in Python: per id, the greatest (timestamp, partition, offset)."""
+    latest = {}
+    for r in deliveries:
+        key = (r["timestamp"], r["partition"], r["offset"])
+        if r["id"] not in latest or key > latest[r["id"]][0]:
+            latest[r["id"]] = (key, r)
+    return [r for _, r in latest.values()]

@@ -12,26 +12,6 @@ from postlake.sources.tables import read_messages
 from postlake.streaming import jobs as streaming_jobs
 
 
-@pytest.fixture(scope="module")
-def deliveries(spark, odd_dir):
-    """Valid deliveries of the odd feed, one per (partition, offset), as Python rows."""
-    rows = post_ops.valid_deliveries(read_messages(spark, odd_dir)).collect()
-    unique = {}
-    for r in rows:
-        unique[(r["partition"], r["offset"])] = r
-    return list(unique.values())
-
-
-@pytest.fixture(scope="module")
-def current_rows(deliveries):
-    latest = {}
-    for r in deliveries:
-        key = (r["timestamp"], r["partition"], r["offset"])
-        if r["id"] not in latest or key > latest[r["id"]][0]:
-            latest[r["id"]] = (key, r)
-    return [r for _, r in latest.values()]
-
-
 def _as_dict(df, key, value):
     return {tuple(r[k] for k in key) if len(key) > 1 else r[key[0]]: r[value] for r in df.collect()}
 
