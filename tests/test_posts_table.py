@@ -103,3 +103,22 @@ def test_external_table_sees_later_writes(spark):
         raise AssertionError("a second definition without replace must fail")
     except Exception as err:
         assert "already exists" in str(err).lower() or "TABLE_OR_VIEW_ALREADY_EXISTS" in str(err)
+
+
+def test_export_by_day_rewrites_only_its_days(spark, odd_dir):
+    import os
+
+    path = _scratch() + "/export"
+    exported = table_jobs.export_posts_by_day(spark, odd_dir, export_path=path)
+    schema = exported.schema
+    first = sorted(exported.collect())
+    days = sorted(d for d in os.listdir(path) if d.startswith("day="))
+    assert days and len(first) == table_jobs.current(spark, odd_dir).count()
+    # Rewriting one day's rows leaves the other day folders untouched.
+    untouched = {d: sorted(os.listdir(os.path.join(path, d))) for d in days[1:]}
+    day0 = days[0].removeprefix("day=")
+    one_day = spark.createDataFrame([r for r in first if str(r["day"]) == day0], schema)
+    one_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    assert {d: sorted(os.listdir(os.path.join(path, d))) for d in days[1:]} == untouched
+    again = table_jobs.export_posts_by_day(spark, odd_dir, export_path=path)
+    assert sorted(again.collect()) == first
