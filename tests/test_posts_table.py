@@ -122,3 +122,12 @@ def test_export_by_day_rewrites_only_its_days(spark, odd_dir):
     assert {d: sorted(os.listdir(os.path.join(path, d))) for d in days[1:]} == untouched
     again = table_jobs.export_posts_by_day(spark, odd_dir, export_path=path)
     assert sorted(again.collect()) == first
+
+
+def test_command_line_writes_a_job_result(spark, odd_dir):
+    from postlake.__main__ import find_job, main
+
+    out = _scratch() + "/top_users"
+    assert main(["top_users", odd_dir, "--out", out], spark=spark) == 0
+    written = spark.read.parquet(out).collect()
+    assert sorted(written) == sorted(find_job("top_users")(spark, odd_dir).collect())
