@@ -130,4 +130,5 @@ def test_command_line_writes_a_job_result(spark, odd_dir):
     out = _scratch() + "/top_users"
     assert main(["top_users", odd_dir, "--out", out], spark=spark) == 0
     written = spark.read.parquet(out).collect()
-    assert sorted(written) == sorted(find_job("top_users")(spark, odd_dir).collect())
+    expected = find_job("top_users")(spark, odd_dir).collect()
+    assert sorted(written, key=repr) == sorted(expected, key=repr)
