@@ -31,25 +31,35 @@ def drop_empty(messages: DataFrame) -> DataFrame:
     return messages.where(F.length("value") > 0)
 
 
+def _with_envelope(messages: DataFrame) -> DataFrame:
+    """Add `_envelope`, the parsed JSON value, through a generator.
+
+    Sitting in a generator, the parse cannot be copied into later filters
+    on the parsed fields, so each value is parsed exactly once.
+    """
+    parsed = F.from_json(F.col("value"), schemas.ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    return messages.select("*", F.explode(F.array(parsed)).alias("_envelope"))
+
+
+def _corrupt(envelope: Column) -> Column:
+    return (
+        envelope.isNull()
+        | envelope.getField(schemas.CORRUPT_FIELD).isNotNull()
+        | ~F.col("value").rlike(_OBJECT_END)
+    )
+
+
 def parse_envelope(messages: DataFrame) -> DataFrame:
     """Add `corrupt`, `data` and `includes` parsed from the JSON `value`.
 
     `corrupt` is true when the value is not one JSON object (blank, truncated, an
     array, a leading byte-order mark, trailing text) or a declared field has the
-    wrong JSON type.  The parse sits in a generator so that later filters on the
-    parsed fields cannot copy the JSON parser into themselves.
+    wrong JSON type.
     """
-    parsed = F.from_json(F.col("value"), schemas.ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    exploded = messages.select("*", F.explode(F.array(parsed)).alias("_envelope"))
     env = F.col("_envelope")
-    corrupt = (
-        env.isNull()
-        | env.getField(schemas.CORRUPT_FIELD).isNotNull()
-        | ~F.col("value").rlike(_OBJECT_END)
-    )
-    return exploded.select(
+    return _with_envelope(messages).select(
         *[F.col(c) for c in messages.columns],
-        corrupt.alias("corrupt"),
+        _corrupt(env).alias("corrupt"),
         env.getField("data").alias("data"),
         env.getField("includes").alias("includes"),
     )
@@ -98,22 +108,19 @@ def classify(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     Post columns are meaningful only where `reason` is null.  With `keep_empty`,
     null and empty values are kept too, with the reason 'empty'.  Copies of a
-    record are kept; callers decide whether to collapse them.
+    record are kept; callers decide whether to collapse them.  Everything is one
+    projection over the parsed envelope.
     """
-    parsed = parse_envelope(messages if keep_empty else drop_empty(messages))
-    enriched = parsed.select(
-        *[F.col(c) for c in messages.columns],
-        F.col("corrupt"),
-        F.col("data"),
-        *post_columns(F.col("data"), F.col("includes")),
-    )
-    reason = reject_reason(F.col("value"), F.col("corrupt"), F.col("data"), F.col("timestamp_ms"))
+    env = F.col("_envelope")
+    data, includes = env.getField("data"), env.getField("includes")
+    fields = post_columns(data, includes)
+    created = times.timestamp_ms(data.getField("created_at"))
+    reason = reject_reason(F.col("value"), _corrupt(env), data, created)
     if keep_empty:
         reason = F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, F.lit("empty")).otherwise(reason)
-    return enriched.select(
-        *[F.col(c) for c in messages.columns],
-        reason.alias("reason"),
-        *[F.col(c) for c in schemas.POST_COLUMNS],
+    source = messages if keep_empty else drop_empty(messages)
+    return _with_envelope(source).select(
+        *[F.col(c) for c in messages.columns], reason.alias("reason"), *fields
     )
 
 
@@ -123,7 +130,7 @@ def valid_deliveries(messages: DataFrame) -> DataFrame:
     Re-read copies (same partition and offset) are not collapsed here; latest-
     version reads collapse them for free because copies are identical.
     """
-    return classify(messages).where(F.col("reason").isNull()).drop("reason")
+    return classify(messages).where(F.col("reason").isNull()).select(*messages.columns, *schemas.POST_COLUMNS)
 
 
 def build_posts(messages: DataFrame) -> DataFrame:
