@@ -4,6 +4,11 @@ Each function takes the session and the folder holding the input tables and
 returns a DataFrame; nothing is collected.  Current posts are derived from
 `post_messages` in the same plan (latest valid delivery per id), exactly what
 the ingest writes and `scan_posts` reads back.
+
+Where an ingest already maintains the posts table, set the session options
+`spark.postlake.postsTable` (its versions folder) and optionally
+`spark.postlake.postsBase` (its latest compacted base); reports then read
+that columnar table instead of parsing the raw feed again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +17,19 @@ from pyspark.sql import functions as F
 from postlake.functions import text, times
 from postlake.operators import posts as post_ops
 from postlake.operators import reports, sketches
-from postlake.operators.versions import current_posts
+from postlake.operators.versions import current_posts, scan_posts
 from postlake.sources.tables import read_documents, read_messages
 
 
+POSTS_TABLE_CONF = "spark.postlake.postsTable"
+POSTS_BASE_CONF = "spark.postlake.postsBase"
+
+
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts: from the maintained posts table when one is configured, else from the feed."""
+    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    if table:
+        return scan_posts(spark, table, spark.conf.get(POSTS_BASE_CONF, None) or None)
     return current_posts(read_messages(spark, data_dir))
 
 
