@@ -7,7 +7,6 @@ DataFrame.  Production deployments start the same queries on
 `read_kafka_messages` with a processing-time trigger.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,61 +113,78 @@ DELIVERY_SCHEMA = T.StructType(
 )
 
 
-_NOTIFIED_TABLE_SCHEMA = T.StructType(FIRST_SEEN_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+def first_seen_notifications(deliveries: DataFrame) -> DataFrame:
+    """Streaming: each id's earliest delivery within the micro-batch where it first appears.
 
+    The per-id flag "already notified" lives in the query's state store
+    (keyed by id, checkpointed with the query), so each micro-batch costs work
+    in proportion to its own rows, and an id is never emitted twice.
+    """
 
-def _notified_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Notifications written by earlier batches (a replayed batch ignores its own output)."""
-    try:
-        seen = spark.read.schema(_NOTIFIED_TABLE_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
-    return seen.where(F.col("batch") < batch_id)
+    def first_delivery(key, batches, state):
+        # Shipped to the tasks by value: it needs only pandas there.
+        import pandas as pd
+
+        frames = list(batches)
+        if state.exists:
+            return
+        rows = pd.concat(frames, ignore_index=True).sort_values(["timestamp", "partition", "offset"])
+        first = rows.iloc[:1]
+        state.update((True,))
+        yield pd.DataFrame(
+            {
+                "id": first["id"].values,
+                "first_partition": first["partition"].values,
+                "first_offset": first["offset"].values,
+                "first_arrival": first["timestamp"].values,
+                "author_id": first["author_id"].values,
+                "text": first["text"].values,
+            }
+        )
+
+    return deliveries.groupBy("id").applyInPandasWithState(
+        first_delivery,
+        outputStructType=FIRST_SEEN_SCHEMA,
+        stateStructType="notified boolean",
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
 
 
 def first_seen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post id once, at its earliest valid delivery: new-post notifications.
 
-    Per micro-batch, the earliest delivery of every id (least arrival time,
-    partition, offset) is compared with the notifications already written,
-    and only ids never notified are appended, so a notification is never
-    repeated.  Delivery keys are logged per batch so the final report also
-    counts every distinct delivery.
+    One query appends the notifications (state store keyed by id); a second
+    appends every valid delivery key, so the report can also count the
+    distinct deliveries of each id.
     """
     out = new_work_dir(spark, "first_seen_posts")
-    notified_path, deliveries_path = f"{out}/notified", f"{out}/deliveries"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        valid = post_ops.valid_deliveries(batch).select("id", "partition", "offset", "timestamp", "author_id", "text")
-        valid.select("id", "partition", "offset").dropDuplicates(post_ops.DELIVERY_KEY).write.mode(
-            "overwrite"
-        ).parquet(f"{deliveries_path}/batch={batch_id}")
-        earliest = valid.groupBy("id").agg(
-            F.min(F.struct("timestamp", "partition", "offset", "author_id", "text")).alias("d")
-        ).select(
-            "id",
-            F.col("d.partition").alias("first_partition"),
-            F.col("d.offset").alias("first_offset"),
-            F.col("d.timestamp").alias("first_arrival"),
-            F.col("d.author_id").alias("author_id"),
-            F.col("d.text").alias("text"),
-        )
-        seen = _notified_before(spark, notified_path, batch_id)
-        new = earliest if seen is None else earliest.join(seen.select("id"), "id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{notified_path}/batch={batch_id}")
-
-    query = (
-        _messages(spark, data_dir)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{out}/checkpoint")
+    valid = post_ops.valid_deliveries(_messages(spark, data_dir)).select(
+        "id", "partition", "offset", "timestamp", "author_id", "text"
+    )
+    notify = (
+        first_seen_notifications(valid)
+        .writeStream.format("parquet")
+        .option("path", f"{out}/notified")
+        .option("checkpointLocation", f"{out}/checkpoints/notified")
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    notified = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(notified_path).select(*FIRST_SEEN_SCHEMA.fieldNames())
+    log = (
+        valid.select("id", "partition", "offset")
+        .writeStream.format("parquet")
+        .option("path", f"{out}/deliveries")
+        .option("checkpointLocation", f"{out}/checkpoints/deliveries")
+        .trigger(availableNow=True)
+        .start()
+    )
+    notify.awaitTermination()
+    log.awaitTermination()
+    notified = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(f"{out}/notified")
     counts = (
         spark.read.schema(DELIVERY_SCHEMA)
-        .parquet(deliveries_path)
+        .parquet(f"{out}/deliveries")
         .dropDuplicates(post_ops.DELIVERY_KEY)
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("n_deliveries"))

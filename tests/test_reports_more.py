@@ -137,3 +137,20 @@ def test_reject_rate_rows_add_up(spark, odd_dir):
         parts += r["n_missing_id"] + r["n_bad_created_at"] + r["n_posts"]
         assert parts == r["n_records"]
         assert r["window_start"].minute % 5 == 0 and r["window_start"].second == 0
+
+
+def test_first_seen_posts(spark, odd_dir, deliveries):
+    from postlake.streaming import jobs as streaming_jobs
+
+    first, keys = {}, defaultdict(set)
+    for r in deliveries:
+        keys[r["id"]].add((r["partition"], r["offset"]))
+        order = (r["timestamp"], r["partition"], r["offset"])
+        if r["id"] not in first or order < first[r["id"]][0]:
+            first[r["id"]] = (order, r)
+    expected = {
+        i: (r["partition"], r["offset"], r["timestamp"], r["author_id"], r["text"], len(keys[i]))
+        for i, (_, r) in first.items()
+    }
+    got = {r["id"]: tuple(r)[1:] for r in streaming_jobs.first_seen_posts(spark, odd_dir).collect()}
+    assert got == expected
