@@ -221,16 +221,33 @@ def distinct_authors_approx(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def text_length_quantiles(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles and 99th percentile of text length in code points, per lang."""
-    q = F.percentile_approx(F.char_length("text"), [0.25, 0.5, 0.75, 0.99], accuracy)
-    return (
+QUANTILE_LEVELS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+
+
+def text_length_quantiles(posts: DataFrame) -> DataFrame:
+    """Quartiles and 99th percentile of text length in code points, per lang.
+
+    Lengths are first counted per (lang, length): that histogram grows with
+    the number of distinct lengths, not with the posts, so a language with a
+    large share of posts stays cheap.  Each reported value is the occurring
+    length whose cumulative share of the group is closest to the level
+    (smaller length on ties), which keeps the share within the level's
+    tolerance even where many posts share one length.
+    """
+    hist = (
         posts.where(F.col("text").isNotNull())
-        .groupBy("lang")
-        .agg(F.count(F.lit(1)).alias("n_posts"), q.alias("q"))
-        .select(
-            "lang",
-            "n_posts",
-            *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])],
-        )
+        .groupBy("lang", F.char_length("text").alias("length"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    by_lang = Window.partitionBy("lang")
+    running = by_lang.orderBy("length").rowsBetween(Window.unboundedPreceding, 0)
+    shares = hist.withColumn("total", F.sum("n").over(by_lang)).withColumn(
+        "share", F.sum("n").over(running) / F.col("total")
+    )
+    picks = [
+        F.min_by("length", F.struct(F.abs(F.col("share") - level), F.col("length"))).alias(name)
+        for name, level in QUANTILE_LEVELS.items()
+    ]
+    return shares.groupBy("lang").agg(F.max("total").alias("n_posts"), *picks).select(
+        "lang", "n_posts", *[F.col(name).cast("int").alias(name) for name in QUANTILE_LEVELS]
     )
