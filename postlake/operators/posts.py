@@ -1,12 +1,13 @@
 """From raw feed records to post rows and rejects.
 
-A record is validated and enriched in one projection over the raw value:
+A record is validated and enriched in one projection over the parsed value:
 
-    drop_empty -> parse_envelope -> classify (reason or post columns)
+    drop_empty -> parse (once, in a generator) -> classify (reason or post columns)
 
-`build_posts` keeps the records with no reason, `reject_invalid` the others.
-Both are narrow transformations, so batch and streaming inputs share them
-and an ingest needs no shuffle except to collapse re-read copies.
+`valid_deliveries` keeps the records with no reason.  Both are narrow
+transformations, so batch and streaming inputs share them and an ingest
+needs no shuffle.  `build_posts` and `reject_invalid` additionally collapse
+re-read copies (same partition and offset) into one row each.
 """
 
 from pyspark.sql import Column, DataFrame
