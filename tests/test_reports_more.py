@@ -154,3 +154,32 @@ def test_first_seen_posts(spark, odd_dir, deliveries):
     }
     got = {r["id"]: tuple(r)[1:] for r in streaming_jobs.first_seen_posts(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_id_cast_collisions(spark, odd_dir, current_rows):
+    import re
+
+    from postlake.plans import store_jobs
+    from postlake.sources.tables import read_cells
+
+    texts = {r["row_key"] for r in read_cells(spark, odd_dir).select("row_key").collect()}
+    texts |= {r["id"] for r in current_rows}
+
+    def number(t):
+        if not re.fullmatch(r"-?[0-9]+", t):
+            return None
+        n = int(t)
+        return n if -(2**63) <= n < 2**63 else None
+
+    by_number = defaultdict(set)
+    for t in texts:
+        by_number[number(t)].add(t)
+    expected = {}
+    for t in texts:
+        n = number(t)
+        if n is None:
+            expected[t] = (None, 1)
+        elif len(by_number[n]) > 1:
+            expected[t] = (n, len(by_number[n]))
+    got = {r["text_id"]: (r["num_id"], r["n_texts"]) for r in store_jobs.id_cast_collisions(spark, odd_dir).collect()}
+    assert got == expected
