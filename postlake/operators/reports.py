@@ -62,11 +62,9 @@ def hashtag_counts_folded(posts: DataFrame) -> DataFrame:
     occ = posts.select("id", F.explode("hashtags").alias("variant")).withColumn(
         "tag", text.fold_case(F.col("variant"))
     )
-    n_posts = occ.select("tag", "id").distinct().groupBy("tag").agg(F.count(F.lit(1)).alias("n_posts"))
-    n_variants = occ.select("tag", "variant").distinct().groupBy("tag").agg(
-        F.count(F.lit(1)).alias("n_variants")
+    return occ.groupBy("tag").agg(
+        F.count_distinct("id").alias("n_posts"), F.count_distinct("variant").alias("n_variants")
     )
-    return n_posts.join(n_variants, "tag")
 
 
 def posts_per_language(posts: DataFrame) -> DataFrame:

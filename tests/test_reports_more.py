@@ -183,3 +183,14 @@ def test_id_cast_collisions(spark, odd_dir, current_rows):
             expected[t] = (n, len(by_number[n]))
     got = {r["text_id"]: (r["num_id"], r["n_texts"]) for r in store_jobs.id_cast_collisions(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_hashtag_counts_folded(spark, odd_dir, current_rows):
+    posts, variants = defaultdict(set), defaultdict(set)
+    for r in current_rows:
+        for t in r["hashtags"]:
+            posts[t.lower()].add(r["id"])
+            variants[t.lower()].add(t)
+    expected = {t: (len(posts[t]), len(variants[t])) for t in posts}
+    got = {r["tag"]: (r["n_posts"], r["n_variants"]) for r in post_reports.hashtag_counts_folded(spark, odd_dir).collect()}
+    assert got == expected
