@@ -50,6 +50,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None, spark=None) -> int:
+    """Parse the arguments, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m postlake", description=__doc__.split("\n\n")[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

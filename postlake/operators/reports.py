@@ -68,6 +68,7 @@ def hashtag_counts_folded(posts: DataFrame) -> DataFrame:
 
 
 def posts_per_language(posts: DataFrame) -> DataFrame:
+    """Per declared language (null as one group): posts, retweets and distinct non-null authors."""
     return posts.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if("is_retweet").alias("n_retweets"),
@@ -76,12 +77,14 @@ def posts_per_language(posts: DataFrame) -> DataFrame:
 
 
 def posts_per_source(posts: DataFrame) -> DataFrame:
+    """Per posting client (null as one group): posts and distinct non-null authors."""
     return posts.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_posts"), F.count_distinct("author_id").alias("n_authors")
     )
 
 
 def retweet_share_by_user(posts: DataFrame) -> DataFrame:
+    """Per known author: posts, retweets and the share of retweets."""
     return (
         posts.where(F.col("author_id").isNotNull())
         .groupBy("author_id")
@@ -91,6 +94,7 @@ def retweet_share_by_user(posts: DataFrame) -> DataFrame:
 
 
 def hourly_post_counts(posts: DataFrame) -> DataFrame:
+    """Per UTC hour of creation: posts, retweets and distinct authors."""
     return posts.groupBy(times.utc_hour(F.col("timestamp_ms")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if("is_retweet").alias("n_retweets"),
@@ -99,12 +103,14 @@ def hourly_post_counts(posts: DataFrame) -> DataFrame:
 
 
 def daily_active_users(posts: DataFrame) -> DataFrame:
+    """Per UTC day of creation: distinct authors and posts."""
     return posts.groupBy(times.utc_day(F.col("timestamp_ms")).alias("day")).agg(
         F.count_distinct("author_id").alias("n_authors"), F.count(F.lit(1)).alias("n_posts")
     )
 
 
 def posts_per_user_day(posts: DataFrame) -> DataFrame:
+    """Per known author and UTC day of creation: posts and retweets."""
     return (
         posts.where(F.col("author_id").isNotNull())
         .groupBy("author_id", times.utc_day(F.col("timestamp_ms")).alias("day"))
@@ -113,6 +119,7 @@ def posts_per_user_day(posts: DataFrame) -> DataFrame:
 
 
 def top_users_per_language(posts: DataFrame, k: int = 3) -> DataFrame:
+    """The k usernames with most posts in each language, ties by username."""
     counts = (
         posts.where(F.col("lang").isNotNull() & F.col("username").isNotNull())
         .groupBy("lang", "username")
@@ -127,6 +134,7 @@ def top_users_per_language(posts: DataFrame, k: int = 3) -> DataFrame:
 
 
 def latest_posts_per_user(posts: DataFrame, k: int = 3) -> DataFrame:
+    """Each known author's k most recently created posts (ties by id, descending)."""
     w = Window.partitionBy("author_id").orderBy(F.col("timestamp_ms").desc(), F.col("id").desc())
     return (
         posts.where(F.col("author_id").isNotNull())
@@ -147,6 +155,7 @@ def lang_source_cube(posts: DataFrame) -> DataFrame:
 
 
 def geo_cell_counts(posts: DataFrame) -> DataFrame:
+    """Posts and distinct authors per one-degree cell of the bounding-box centre."""
     cells = posts.select(geo.bbox_cell(F.col("geo_bbox")).alias("cell"), "author_id").where(
         F.col("cell").isNotNull()
     )

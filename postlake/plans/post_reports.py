@@ -50,14 +50,17 @@ def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, author id, source, text and lang exactly as sent, per parseable record."""
     return post_ops.post_fields(read_messages(spark, data_dir))
 
 
 def reject_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-empty record that cannot become a post, with the first failing reason."""
     return post_ops.reject_invalid(read_messages(spark, data_dir))
 
 
 def build_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat post row per valid (partition, offset)."""
     return post_ops.build_posts(read_messages(spark, data_dir))
 
 
@@ -66,22 +69,27 @@ def _per_delivery(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
 
 
 def author_username(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author's username looked up inside each valid record."""
     return _per_delivery(spark, data_dir, "author_id", "username")
 
 
 def hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashtag list of each valid record."""
     return _per_delivery(spark, data_dir, "id", "hashtags")
 
 
 def is_retweet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retweet flag of each valid record."""
     return _per_delivery(spark, data_dir, "id", "is_retweet")
 
 
 def geo_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first place's bounding box, as text, of each valid record."""
     return _per_delivery(spark, data_dir, "id", "geo_bbox")
 
 
 def first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first @-token (minus '@' and its last character) of each valid record."""
     return _per_delivery(spark, data_dir, "id", text.first_mention(F.col("text")).alias("first_mention"))
 
 
@@ -111,10 +119,12 @@ def late_arrivals(spark: SparkSession, data_dir: str, max_delay_ms: int = 600_00
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stored posts: distinct ids among valid records."""
     return reports.row_count(current(spark, data_dir))
 
 
 def posts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts per username, case-sensitive, null usernames as one group."""
     return reports.posts_per_user(current(spark, data_dir))
 
 
@@ -124,78 +134,97 @@ def top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def join_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current post's hashtags joined by ', ', as the store and SQL table hold them."""
     return current(spark, data_dir).select("id", text.join_hashtags(F.col("hashtags")).alias("hashtags_text"))
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exact tag: current posts using it, total uses and distinct authors."""
     return reports.hashtag_counts(current(spark, data_dir))
 
 
 def top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k tags used in most current posts."""
     return reports.top_hashtags(current(spark, data_dir), k)
 
 
 def hashtag_counts_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lower-cased tag: current posts using it and the spellings seen."""
     return reports.hashtag_counts_folded(current(spark, data_dir))
 
 
 def posts_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts, retweets and authors per declared language."""
     return reports.posts_per_language(current(spark, data_dir))
 
 
 def posts_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts and authors per posting client."""
     return reports.posts_per_source(current(spark, data_dir))
 
 
 def retweet_share_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: current posts, retweets and the retweet share."""
     return reports.retweet_share_by_user(current(spark, data_dir))
 
 
 def hourly_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting volume per UTC hour of creation."""
     return reports.hourly_post_counts(current(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct authors and posts per UTC day of creation."""
     return reports.daily_active_users(current(spark, data_dir))
 
 
 def posts_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily post and retweet counts of each author."""
     return reports.posts_per_user_day(current(spark, data_dir))
 
 
 def top_users_per_language(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k most active usernames within each language."""
     return reports.top_users_per_language(current(spark, data_dir), k)
 
 
 def latest_posts_per_user(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k most recently created current posts of each author."""
     return reports.latest_posts_per_user(current(spark, data_dir), k)
 
 
 def lang_source_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post counts by language and client with every subtotal and the grand total."""
     return reports.lang_source_cube(current(spark, data_dir))
 
 
 def geo_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per one-degree grid cell of the bounding-box centre."""
     return reports.geo_cell_counts(current(spark, data_dir))
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current posts use each pair of distinct tags together."""
     return reports.hashtag_pairs(current(spark, data_dir))
 
 
 def hashtag_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change in current posts using each tag."""
     return reports.hashtag_daily_trend(current(spark, data_dir))
 
 
 def copied_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised texts posted by several distinct authors: copy-paste campaigns."""
     return reports.copied_texts(current(spark, data_dir))
 
 
 def distinct_authors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct authors per UTC day and over the whole feed."""
     return reports.distinct_authors_approx(current(spark, data_dir))
 
 
 def text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and 99th percentile of text length per language."""
     return reports.text_length_quantiles(current(spark, data_dir))
 
 

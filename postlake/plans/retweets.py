@@ -25,6 +25,7 @@ def edges_from_posts(posts: DataFrame) -> DataFrame:
 
 
 def retweet_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current retweets counted from each retweeting username to each retweeted name."""
     return edges_from_posts(current(spark, data_dir))
 
 

@@ -20,6 +20,7 @@ _DECLARED = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the Parquet dataset `name` in `data_dir`."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -52,20 +53,25 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the landing folder's files: file name, line number, value."""
     return read_table(spark, data_dir, "feed_lines")
 
 
 def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy key-value store export: row key and two families of text cells."""
     return read_table(spark, data_dir, "post_cells")
 
 
 def read_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed batch inserts made through the SQL table."""
     return read_table(spark, data_dir, "post_backfill")
 
 
 def read_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset commits of the consumer groups."""
     return read_table(spark, data_dir, "consumer_offsets")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free prose used to exercise the text rules outside the feed."""
     return read_table(spark, data_dir, "documents")

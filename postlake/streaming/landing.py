@@ -80,5 +80,6 @@ def read_landing_posts(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 
 def read_landing_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Rejected landing lines with file name, line number, raw line and reason."""
     rejects = spark.read.schema(LANDING_REJECT_SCHEMA).parquet(f"{paths.rejects}/writer={paths.writer}")
     return rejects.select(*LANDING_REJECT_SCHEMA.fieldNames())
