@@ -15,6 +15,7 @@ T0 = datetime(2026, 3, 1, 0, 0, 0)
 
 
 def _envelope(post_id, ts_ms, username):
+    """A made-up post envelope for these tests."""
     created = datetime.fromtimestamp(ts_ms / 1000, UTC).strftime("%Y-%m-%dT%H:%M:%S.000Z")
     users = [{"id": "u", "username": username}] if username is not None else []
     return json.dumps({"data": {"id": post_id, "author_id": "u", "created_at": created}, "includes": {"users": users}})

@@ -91,6 +91,7 @@ def _classify(spark, values):
 
 
 def test_reject_reasons(spark):
+    # Made-up records for this test, several of them deliberately corrupted.
     values = [
         '{"data":{"id":"1","text":"hi","created_at":"2022-09-20T12:34:56Z"},"extra":1}',
         '{"data":',
@@ -114,6 +115,7 @@ def test_reject_reasons(spark):
 
 
 def test_empty_values_are_dropped(spark):
+    # Made-up records for this test.
     got = _classify(spark, ["", None, '{"data":{"id":"1","created_at":"2022-09-20T12:34:56Z"}}'])
     assert sorted(got) == [2]
 
@@ -131,6 +133,7 @@ def test_empty_values_are_dropped(spark):
     ],
 )
 def test_author_username(spark, users, author, expected):
+    # A made-up envelope for this test.
     author_json = "null" if author is None else f'"{author}"'
     value = (
         f'{{"data":{{"id":"9","author_id":{author_json},"created_at":"2022-09-20T12:34:56Z"}},'
@@ -152,6 +155,7 @@ def test_author_username(spark, users, author, expected):
     ],
 )
 def test_geo_bbox(spark, places, expected):
+    # A made-up envelope for this test.
     value = f'{{"data":{{"id":"9","created_at":"2022-09-20T12:34:56Z"}},"includes":{{"places":{places}}}}}'
     assert _classify(spark, [value])[0]["geo_bbox"] == expected
 
