@@ -64,3 +64,46 @@ def test_replayed_batch_adds_no_rows(spark, odd_dir):
     ingest.ingest_batch(batch, 0, paths)
     assert versions.read_versions(spark, paths.table).count() == before
     assert ingest.read_metrics(spark, paths).count() == 1
+
+
+def test_hourly_trends_across_batches_match_the_rule(spark, odd_dir, deliveries):
+    from collections import defaultdict
+    from datetime import datetime, timedelta
+
+    from postlake.streaming import windows
+
+    root = tempfile.mkdtemp(prefix="trends-test-")
+    staged, landing = f"{root}/staged", f"{root}/landing"
+    # Four files in arrival order, dropped one per run so the watermark advances.
+    read_messages(spark, odd_dir).repartitionByRange(4, "timestamp").write.parquet(staged)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    os.makedirs(landing)
+    schema = windows.hashtag_keys(read_file_messages(spark, landing, max_files_per_trigger=1)).schema
+    for name in files:
+        os.link(f"{staged}/{name}", f"{landing}/{name}")
+        windows.start_append(
+            windows.hashtag_keys(read_file_messages(spark, landing, max_files_per_trigger=1)),
+            f"{root}/keys",
+            f"{root}/checkpoint",
+        ).awaitTermination()
+    got = {
+        (r["window_start"], r["pos"]): (r["tag"], r["n_posts"])
+        for r in windows.top_k_per_window(spark.read.schema(schema).parquet(f"{root}/keys"), "tag", 10).collect()
+    }
+
+    counted = defaultdict(set)
+    for r in deliveries:
+        start_ms = r["timestamp_ms"] // 3_600_000 * 3_600_000
+        # Collected timestamps are naive local times, like fromtimestamp's.
+        window_start = datetime.fromtimestamp(start_ms / 1000)
+        if r["timestamp"] <= window_start + timedelta(hours=1, minutes=10):
+            for tag in set(r["hashtags"]):
+                counted[(window_start, tag)].add(r["id"])
+    by_window = defaultdict(list)
+    for (window_start, tag), ids in counted.items():
+        by_window[window_start].append((-len(ids), tag))
+    expected = {}
+    for window_start, entries in by_window.items():
+        for pos, (neg, tag) in enumerate(sorted(entries)[:10], start=1):
+            expected[(window_start, pos)] = (tag, -neg)
+    assert got == expected
