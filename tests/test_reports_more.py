@@ -194,3 +194,24 @@ def test_hashtag_counts_folded(spark, odd_dir, current_rows):
     expected = {t: (len(posts[t]), len(variants[t])) for t in posts}
     got = {r["tag"]: (r["n_posts"], r["n_variants"]) for r in post_reports.hashtag_counts_folded(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_sliding_language_counts(spark, odd_dir, deliveries):
+    from datetime import datetime
+
+    from postlake.streaming import jobs as streaming_jobs
+
+    hour, step, late = 3_600_000, 900_000, 600_000
+    counted = defaultdict(set)
+    for r in deliveries:
+        arrival_ms = int(r["timestamp"].timestamp() * 1000)
+        first = (r["timestamp_ms"] // step) * step - hour + step
+        for start in range(first, r["timestamp_ms"] + 1, step):
+            if start <= r["timestamp_ms"] < start + hour and arrival_ms <= start + hour + late:
+                counted[(start, r["lang"])].add(r["id"])
+    expected = {(datetime.fromtimestamp(s / 1000), lang): len(ids) for (s, lang), ids in counted.items()}
+    got = {
+        (r["window_start"], r["lang"]): r["n_posts"]
+        for r in streaming_jobs.sliding_language_counts(spark, odd_dir).collect()
+    }
+    assert got == expected
