@@ -84,3 +84,32 @@ def test_per_author_counts(spark, odd_dir, current_rows):
     assert got == {k: (n, rts[k]) for k, n in per_day.items()}
     got = {r["author_id"]: tuple(r)[1:] for r in post_reports.retweet_share_by_user(spark, odd_dir).collect()}
     assert got == {a: (n, author_rts[a], author_rts[a] / n) for a, n in per_author.items()}
+
+
+def test_text_rules_on_documents(spark, odd_dir):
+    import re
+
+    from postlake.sources.tables import read_documents
+
+    non_space = r"[^ \t\n\x0b\x0c\r]"
+    docs = read_documents(spark, odd_dir).select("doc_id", "text").collect()
+    tags = {}
+    mentions = {}
+    for d in docs:
+        if d["text"] is None:
+            continue
+        found = re.findall("#(" + non_space + "+)", d["text"])
+        if found:
+            tags[d["doc_id"]] = (found, len(found))
+        m = re.search("@(" + non_space + "+)", d["text"])
+        if m:
+            mentions[d["doc_id"]] = m.group(1)[:-1]
+    got = {r["doc_id"]: (r["hashtags"], r["n_tags"]) for r in post_reports.document_hashtags(spark, odd_dir).collect()}
+    assert got == tags
+    got = {r["doc_id"]: r["first_mention"] for r in post_reports.document_first_mention(spark, odd_dir).collect()}
+    assert got == mentions
+
+
+def test_sql_view_runs_its_query(spark, odd_dir):
+    via_sql = [tuple(r) for r in table_jobs.sql_view(spark, odd_dir).collect()]
+    assert via_sql == [tuple(r) for r in post_reports.top_users(spark, odd_dir).collect()]

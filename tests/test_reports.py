@@ -167,3 +167,19 @@ def test_components_match_union_find(spark, odd_dir):
     expected = {n: (min(ms), len(ms)) for ms in members.values() for n in ms}
     got = {r["username"]: (r["component"], r["component_size"]) for r in retweets.retweet_components(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_graphs_with_a_hot_source(spark):
+    # A made-up graph where one account retweets almost everyone, so its
+    # out-edges are spread over several buckets.
+    edges = [("hub", f"n{i}", 1 + i % 3) for i in range(300)]
+    edges += [(f"n{i}", f"n{i + 1}", 1) for i in range(0, 40, 2)] + [("n5", "hub", 2), ("x", "y", 1)]
+    df = spark.createDataFrame(edges, "src string, dst string, weight long")
+    assert graph.hot_source_salts(df, "src", 8).collect()[0]["salted_node"] == "hub"
+    got = {r["username"]: r["rank"] for r in graph.pagerank(df).collect()}
+    expected = _numpy_pagerank(edges)
+    assert got.keys() == expected.keys()
+    for k in expected:
+        assert got[k] == pytest.approx(expected[k], abs=1e-9)
+    labels = {r["node"]: r["label"] for r in graph.connected_components(df).collect()}
+    assert {labels[f"n{i}"] for i in range(300)} == {"hub"} and labels["y"] == "x"
