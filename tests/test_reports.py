@@ -175,7 +175,7 @@ def test_graphs_with_a_hot_source(spark):
     edges = [("hub", f"n{i}", 1 + i % 3) for i in range(300)]
     edges += [(f"n{i}", f"n{i + 1}", 1) for i in range(0, 40, 2)] + [("n5", "hub", 2), ("x", "y", 1)]
     df = spark.createDataFrame(edges, "src string, dst string, weight long")
-    assert graph.hot_source_salts(df, "src", 8).collect()[0]["salted_node"] == "hub"
+    assert set(graph.hot_source_salts(df, "src", 8)) == {"hub"}
     got = {r["username"]: r["rank"] for r in graph.pagerank(df).collect()}
     expected = _numpy_pagerank(edges)
     assert got.keys() == expected.keys()
