@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -62,17 +62,21 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> dict:
     """Write one micro-batch's posts, rejects and metrics; return the metrics."""
     records = post_ops.classify(batch, keep_empty=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = records.agg(
+        # The counts ride along with the posts write instead of costing a pass of their own.
+        observation = Observation(f"ingest-batch-{batch_id}")
+        observed = records.observe(
+            observation,
             F.count(F.lit(1)).alias("n_input"),
             F.count_if(F.col("reason").isNull()).alias("n_posts"),
             F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "empty")).alias("n_rejected"),
-        ).first()
+        )
         # Both writes are narrow (no shuffle).  A re-read copy of a record is
         # written again as an identical version or reject, which readers collapse.
-        posts = versions.with_versions(records.where(F.col("reason").isNull())).select(
+        posts = versions.with_versions(observed.where(F.col("reason").isNull())).select(
             *schemas.POST_COLUMNS, *schemas.VERSION_COLUMNS
         )
         versions.write_versions(posts, paths.table, paths.writer, batch_id)
+        counts = observation.get
         rejects = records.where(F.col("reason").isNotNull() & (F.col("reason") != "empty")).select(
             "value", "partition", "offset", "reason"
         )
