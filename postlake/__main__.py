@@ -4,8 +4,8 @@
 
 JOB is the name of a job function (for example `top_users`, `message_backfill`
 or `stream_ingest`); DATA_DIR is the folder holding the input tables.  With
---out the result is written there as Parquet (overwriting), otherwise the
-first N rows are printed.  Jobs that write tables place them under the
+--out the result is written there as Parquet (the folder must not exist yet;
+nothing is overwritten), otherwise the first N rows are printed.  Jobs that write tables place them under the
 session's `spark.checkpoint.dir`.
 """
 
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m postlake", description=__doc__.split("\n\n")[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master URL, when not set by spark-submit")
     args = parser.parse_args(argv)
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     session = spark or build_session(f"postlake-{args.job}", master=args.master)
     result = job(session, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0
