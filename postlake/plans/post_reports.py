@@ -21,6 +21,41 @@ from postlake.operators.versions import current_posts, scan_posts
 from postlake.sources.tables import read_documents, read_messages
 
 
+# DuckDB statement of what reject_invalid returns, over a view named post_messages:
+# the same rules written against DuckDB's JSON functions instead of a declared schema.
+REJECT_INVALID_SQL = r"""
+WITH m AS (SELECT DISTINCT "partition", "offset", value FROM post_messages WHERE length(value) > 0),
+c AS (
+  SELECT "partition", "offset", value,
+    regexp_full_match(value, '[ \t\n\x0b\x0c\r]+') AS blank,
+    (NOT coalesce(try(json_valid(value)), false))
+      OR NOT regexp_matches(value, '^[ \t\n\r]*\{')
+      OR NOT regexp_matches(value, '\}[ \t\n\r]*$') AS bad_json
+  FROM m
+),
+j AS (SELECT *, CASE WHEN NOT bad_json THEN value::JSON END AS j FROM c),
+r AS (
+  SELECT value, "partition", "offset",
+    CASE
+      WHEN blank THEN 'blank'
+      WHEN bad_json THEN 'malformed'
+      WHEN json_type(j, '$.data') IS NOT NULL AND json_type(j, '$.data') NOT IN ('OBJECT', 'NULL') THEN 'malformed'
+      WHEN list_contains(
+             list_transform(coalesce(json_extract(j, '$.includes.places[*].geo.bbox'), []::JSON[]),
+                            lambda x: json_type(x) IN ('ARRAY', 'NULL')),
+             false) THEN 'malformed'
+      WHEN json_type(j, '$.data') IS NULL OR json_type(j, '$.data') = 'NULL' THEN 'missing_data'
+      WHEN coalesce(json_extract_string(j, '$.data.id'), '') = '' THEN 'missing_id'
+      WHEN NOT coalesce(regexp_full_match(json_extract_string(j, '$.data.created_at'),
+             '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})'), false)
+           OR try_strptime(substr(json_extract_string(j, '$.data.created_at'), 1, 19), '%Y-%m-%dT%H:%M:%S') IS NULL
+        THEN 'bad_created_at'
+    END AS reason
+  FROM j
+)
+SELECT value, "partition", "offset", reason FROM r WHERE reason IS NOT NULL
+"""
+
 POSTS_TABLE_CONF = "spark.postlake.postsTable"
 POSTS_BASE_CONF = "spark.postlake.postsBase"
 
