@@ -23,10 +23,10 @@ from postlake.sources.tables import read_documents, read_messages
 
 # DuckDB statement of what reject_invalid returns, over a view named post_messages:
 # the same rules written against DuckDB's JSON functions instead of a declared schema.
-REJECT_INVALID_SQL = r"""
-WITH m AS (SELECT DISTINCT "partition", "offset", value FROM post_messages WHERE length(value) > 0),
+_CLASSIFIED_CTE = r"""
+m AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM post_messages WHERE length(value) > 0),
 c AS (
-  SELECT "partition", "offset", value,
+  SELECT "partition", "offset", "timestamp", value,
     regexp_full_match(value, '[ \t\n\x0b\x0c\r]+') AS blank,
     (NOT coalesce(try(json_valid(value)), false))
       OR NOT regexp_matches(value, '^[ \t\n\r]*\{')
@@ -35,7 +35,7 @@ c AS (
 ),
 j AS (SELECT *, CASE WHEN NOT bad_json THEN value::JSON END AS j FROM c),
 r AS (
-  SELECT value, "partition", "offset",
+  SELECT value, "partition", "offset", "timestamp", j,
     CASE
       WHEN blank THEN 'blank'
       WHEN bad_json THEN 'malformed'
@@ -52,10 +52,47 @@ r AS (
         THEN 'bad_created_at'
     END AS reason
   FROM j
-)
+)"""
+
+# DuckDB statement of what reject_invalid returns, over a view named post_messages:
+# the same rules written against DuckDB's JSON functions instead of a declared schema.
+REJECT_INVALID_SQL = "WITH" + _CLASSIFIED_CTE + """
 SELECT value, "partition", "offset", reason FROM r WHERE reason IS NOT NULL
 """
 
+_CURRENT_CTE = _CLASSIFIED_CTE + r""",
+v AS (
+  SELECT json_extract_string(j, '$.data.id') AS id,
+         json_extract_string(
+           list_filter(
+             coalesce(json_extract(j, '$.includes.users[*]'), []::JSON[]),
+             lambda u: json_extract_string(u, '$.id') = json_extract_string(j, '$.data.author_id')
+           )[1],
+           '$.username'
+         ) AS username,
+         row_number() OVER (
+           PARTITION BY json_extract_string(j, '$.data.id')
+           ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC
+         ) AS version_rank
+  FROM r
+  WHERE reason IS NULL
+),
+cur AS (SELECT id, username FROM v WHERE version_rank = 1)"""
+
+# DuckDB statement of what row_count returns, over a view named post_messages.
+ROW_COUNT_SQL = "WITH" + _CURRENT_CTE + """
+SELECT count(*) AS n_rows FROM cur
+"""
+
+# DuckDB statement of what top_users returns, over a view named post_messages.
+TOP_USERS_SQL = "WITH" + _CURRENT_CTE + """
+SELECT username, count(*) AS n_posts
+FROM cur
+GROUP BY username
+ORDER BY n_posts DESC, username ASC NULLS LAST
+LIMIT 10
+"""
+
 POSTS_TABLE_CONF = "spark.postlake.postsTable"
 POSTS_BASE_CONF = "spark.postlake.postsBase"
 
