@@ -63,6 +63,10 @@ SELECT value, "partition", "offset", reason FROM r WHERE reason IS NOT NULL
 _CURRENT_CTE = _CLASSIFIED_CTE + r""",
 v AS (
   SELECT json_extract_string(j, '$.data.id') AS id,
+         json_extract_string(j, '$.data.author_id') AS author_id,
+         json_extract_string(j, '$.data.text') AS text,
+         json_extract_string(j, '$.data.lang') AS lang,
+         json_extract_string(j, '$.data.source') AS source,
          json_extract_string(
            list_filter(
              coalesce(json_extract(j, '$.includes.users[*]'), []::JSON[]),
@@ -77,13 +81,49 @@ v AS (
   FROM r
   WHERE reason IS NULL
 ),
-cur AS (SELECT id, username FROM v WHERE version_rank = 1)"""
+cur AS (
+  SELECT id, author_id, username, text, lang, source,
+         coalesce(starts_with(text, 'RT @'), false) AS is_retweet,
+         coalesce(regexp_extract_all(text, '#([^ \t\n\x0b\x0c\r]+)', 1), []) AS hashtags
+  FROM v WHERE version_rank = 1
+)"""
 
 # DuckDB statement of what row_count returns, over a view named post_messages.
 ROW_COUNT_SQL = "WITH" + _CURRENT_CTE + """
 SELECT count(*) AS n_rows FROM cur
 """
 
+# DuckDB statements of further reports over the same current posts.
+POSTS_PER_USER_SQL = "WITH" + _CURRENT_CTE + """
+SELECT username, count(*) AS n_posts FROM cur GROUP BY username
+"""
+
+POSTS_PER_LANGUAGE_SQL = "WITH" + _CURRENT_CTE + """
+SELECT lang, count(*) AS n_posts, count_if(is_retweet) AS n_retweets, count(DISTINCT author_id) AS n_authors
+FROM cur GROUP BY lang
+"""
+
+POSTS_PER_SOURCE_SQL = "WITH" + _CURRENT_CTE + """
+SELECT source, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors FROM cur GROUP BY source
+"""
+
+RETWEET_SHARE_BY_USER_SQL = "WITH" + _CURRENT_CTE + """
+SELECT author_id, count(*) AS n_posts, count_if(is_retweet) AS n_retweets,
+       CAST(count_if(is_retweet) AS DOUBLE) / count(*) AS retweet_share
+FROM cur WHERE author_id IS NOT NULL GROUP BY author_id
+"""
+
+HASHTAG_COUNTS_SQL = "WITH" + _CURRENT_CTE + """,
+uses AS (SELECT id, author_id, unnest(hashtags) AS tag FROM cur)
+SELECT tag, count(DISTINCT id) AS n_posts, count(*) AS n_uses, count(DISTINCT author_id) AS n_authors
+FROM uses GROUP BY tag
+"""
+
+TOP_HASHTAGS_SQL = "WITH" + _CURRENT_CTE + """,
+uses AS (SELECT DISTINCT id, unnest(hashtags) AS tag FROM cur)
+SELECT tag, count(*) AS n_posts FROM uses GROUP BY tag ORDER BY n_posts DESC, tag ASC LIMIT 10
+"""
+
 # DuckDB statement of what top_users returns, over a view named post_messages.
 TOP_USERS_SQL = "WITH" + _CURRENT_CTE + """
 SELECT username, count(*) AS n_posts
