@@ -62,7 +62,8 @@ SELECT value, "partition", "offset", reason FROM r WHERE reason IS NOT NULL
 
 _CURRENT_CTE = _CLASSIFIED_CTE + r""",
 v AS (
-  SELECT json_extract_string(j, '$.data.id') AS id,
+  SELECT "partition", "offset",
+         json_extract_string(j, '$.data.id') AS id,
          json_extract_string(j, '$.data.author_id') AS author_id,
          json_extract_string(j, '$.data.text') AS text,
          json_extract_string(j, '$.data.lang') AS lang,
@@ -93,6 +94,36 @@ ROW_COUNT_SQL = "WITH" + _CURRENT_CTE + """
 SELECT count(*) AS n_rows FROM cur
 """
 
+# DuckDB statements of per-delivery views over the same rules.
+POST_FIELDS_SQL = "WITH" + _CLASSIFIED_CTE + """
+SELECT "partition", "offset",
+       json_extract_string(j, '$.data.id') AS id,
+       json_extract_string(j, '$.data.author_id') AS author_id,
+       json_extract_string(j, '$.data.source') AS source,
+       json_extract_string(j, '$.data.text') AS text,
+       json_extract_string(j, '$.data.lang') AS lang
+FROM r WHERE reason IS NULL OR reason NOT IN ('blank', 'malformed')
+"""
+
+AUTHOR_USERNAME_SQL = "WITH" + _CURRENT_CTE + """
+SELECT "partition", "offset", author_id, username FROM v
+"""
+
+IS_RETWEET_SQL = "WITH" + _CURRENT_CTE + """
+SELECT "partition", "offset", id, coalesce(starts_with(text, 'RT @'), false) AS is_retweet FROM v
+"""
+
+FIRST_MENTION_SQL = "WITH" + _CURRENT_CTE + r""",
+mention AS (SELECT "partition", "offset", id, regexp_extract(text, '@([^ \t\n\x0b\x0c\r]+)', 1) AS token FROM v)
+SELECT "partition", "offset", id,
+       CASE WHEN token <> '' THEN substr(token, 1, length(token) - 1) END AS first_mention
+FROM mention
+"""
+
+JOIN_HASHTAGS_SQL = "WITH" + _CURRENT_CTE + """
+SELECT id, array_to_string(hashtags, ', ') AS hashtags_text FROM cur
+"""
+
 # DuckDB statements of further reports over the same current posts.
 POSTS_PER_USER_SQL = "WITH" + _CURRENT_CTE + """
 SELECT username, count(*) AS n_posts FROM cur GROUP BY username
