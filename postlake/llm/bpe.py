@@ -4,8 +4,9 @@ The encoder is a transducer: it reads a text piece by piece and gives out tokens
 as nothing that follows can change them.
 
 - A blank before a word settles everything to its left, because no merge crosses it.
-  Pieces are cut there, and the merges inside a piece are left to the tokenizer file's
-  own library.
+  Pieces are cut there.  Where the tokenizer drops blanks, what stands between two of them
+  always has the same tokens, which a worker remembers; the merges inside are left to the
+  tokenizer file's own library.
 - A run without blanks that is longer than a piece has no such point.  There the merge
   list bounds how far ahead the encoder must read: a token still undecided begins no
   further back than the longest token reaches.  The encoder keeps, for every position in
@@ -32,6 +33,12 @@ from postlake.llm.words import read_table
 
 PIECE_CHARS = 1 << 16
 _CODES = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+#: Runs that a worker remembers, before it starts anew.
+KNOWN_RUNS = 700_000
+#: Control characters that `str.split` takes for blanks and tokenizers don't.
+_OTHER_BLANKS = re.compile("[\x1c-\x1f]")
+#: A word of Latin letters that have no other composed form, then signs without apostrophes.
+_PLAIN_RUN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?)]*)")
 _CUT = re.compile(r"[ \n](?=[^\s])")
 
 
@@ -138,13 +145,52 @@ class Encoder:
             lambda: LongRunEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
         )
 
+        split = self.tokenizer.encode("a b", add_special_tokens=False).ids
+        self.drops_blanks = split == [i for part in ("a", " ", "b") for i in self.tokenizer.encode(part, add_special_tokens=False).ids]
+        self.special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.as_characters = dict(enumerate(byte_characters()))
+        self.known: dict[str, str] = {}
+
     def encode(self, text: str) -> Iterator[list[int]]:
+        """The ids of a text, piece by piece."""
         for piece in pieces(text):
             if len(piece) > 2 * PIECE_CHARS:
                 yield from self._encode_unbroken(piece)
             else:
                 yield self.tokenizer.encode(piece, add_special_tokens=False).ids
 
+    def encode_runs(self, text: str) -> Iterator[list[str]]:
+        """The same ids as decimal numbers with blanks between, one string for each run of text."""
+        for piece in pieces(text):
+            if not self.drops_blanks or len(piece) > 2 * PIECE_CHARS or _OTHER_BLANKS.search(piece):
+                yield [" ".join(map(str, ids)) for ids in self.encode(piece) if ids]
+                continue
+            runs = piece.split()
+            found = list(map(self.known.get, runs))
+            if None in found:
+                self._learn({run for run, ids in zip(runs, found, strict=True) if ids is None})
+                found = [self.known[run] if ids is None else ids for run, ids in zip(runs, found, strict=True)]
+            yield found
+
+    def _learn(self, runs: set[str]) -> None:
+        if len(self.known) > KNOWN_RUNS:
+            self.known.clear()
+        for run in runs:
+            plain = _PLAIN_RUN.fullmatch(run)
+            if plain and run not in self.special:
+                parts = [self._merged(part) for part in (plain[1].lower(), plain[2]) if part]
+                self.known[run] = " ".join(parts)
+            else:
+                self.known[run] = " ".join(map(str, self.tokenizer.encode(run, add_special_tokens=False).ids))
+
+    def _merged(self, word: str) -> str:
+        """Ids of a lower-cased word or a run of signs, which the tokenizer never splits before merging."""
+        ids = self.known.get(word)
+        if ids is None:
+            as_bytes = word if word.isascii() else word.encode().decode("latin-1").translate(self.as_characters)
+            ids = self.known[word] = " ".join([str(token.id) for token in self.tokenizer.model.tokenize(as_bytes)])
+        return ids
+
     def _encode_unbroken(self, piece: str) -> Iterator[list[int]]:
         """A piece with a run too long to merge at once: its words one by one, the long ones streamed."""
         for part, is_special in split_special(self.tokenizer, piece):
@@ -183,6 +229,7 @@ class Decoder:
         spec = tokenizer_json(path)
         tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.joined = spec["decoder"] is None
+        self.known: dict[str, str] = {}
         if self.joined:
             self.table = [tokens.get(i, "") for i in range(max(tokens) + 1)]
         else:
@@ -207,6 +254,18 @@ class Decoder:
         yield state.decode(b"", final=True)
 
 
+    def decode_runs(self, runs: list[str]) -> list[str]:
+        """The text of ids as `Encoder.encode_runs` gives them, for tokenizers without decoder."""
+        found = list(map(self.known.get, runs))
+        if None in found:
+            if len(self.known) > KNOWN_RUNS:
+                self.known.clear()
+            for i, run in enumerate(runs):
+                if found[i] is None:
+                    found[i] = self.known[run] = " ".join(map(self.table.__getitem__, map(int, run.split())))
+        return found
+
+
 def byte_characters() -> list[str]:
     """The character that stands for each byte in byte-level vocabularies.
 
@@ -223,23 +282,8 @@ def encoded(text: Column, tokenizer_path: str) -> Column:
     @F.arrow_udf(_CODES)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = Encoder(tokenizer_path), Decoder(tokenizer_path)
-        names = [str(i) for i in range(len(decoder.table))]
         for texts in batches:
-            rows = []
-            for value in texts:
-                count, ids_digest, text_digest, separator = 0, hashlib.sha256(), hashlib.sha256(), ""
-
-                def read(parts):
-                    nonlocal count, separator
-                    for ids in parts:
-                        if ids:
-                            ids_digest.update((separator + " ".join(map(names.__getitem__, ids))).encode())
-                            count, separator = count + len(ids), " "
-                            yield ids
-
-                for part in decoder.decode(read(encoder.encode(value.as_py() or ""))):
-                    text_digest.update(part.encode())
-                rows.append((count, ids_digest.hexdigest(), text_digest.hexdigest()))
+            rows = [_digests(encoder, decoder, text.as_py() or "") for text in texts]
             columns = list(zip(*rows, strict=True)) or [(), (), ()]
             kinds = (pa.int64(), pa.string(), pa.string())
             yield pa.StructArray.from_arrays(
@@ -249,6 +293,30 @@ def encoded(text: Column, tokenizer_path: str) -> Column:
     return encode(text)
 
 
+def _digests(encoder: Encoder, decoder: Decoder, text: str) -> tuple[int, str, str]:
+    """Number of tokens, digest of the ids, digest of the decoded text, in constant memory."""
+    n_tokens, ids_digest, text_digest, separator = 0, hashlib.sha256(), hashlib.sha256(), ""
+
+    def read() -> Iterator[list[str]]:
+        nonlocal n_tokens, separator
+        for runs in encoder.encode_runs(text):
+            ids = " ".join(runs)
+            if ids:
+                ids_digest.update((separator + ids).encode())
+                n_tokens, separator = n_tokens + ids.count(" ") + 1, " "
+                yield runs
+
+    if decoder.joined:
+        between = ""
+        for runs in read():
+            text_digest.update((between + " ".join(decoder.decode_runs(runs))).encode())
+            between = " "
+    else:
+        for part in decoder.decode([int(i) for run in runs for i in run.split()] for runs in read()):
+            text_digest.update(part.encode())
+    return n_tokens, ids_digest.hexdigest(), text_digest.hexdigest()
+
+
 def token_ids(text: Column, tokenizer_path: str) -> Column:
     """The ids of each text; an empty list for a null or empty one."""
 
