@@ -87,13 +87,16 @@ class Segments:
         return cuts
 
 
-def _summed(groups: DataFrame, stretches: list[tuple[int, int]]) -> Segments:
-    """The groups within stretches of the order, summed up in about `SEGMENTS` segments."""
+def _summed(groups: DataFrame, stretches: list[tuple[int, int, int]]) -> Segments:
+    """The groups within stretches of the order, summed up in about `SEGMENTS` segments.
+
+    A stretch is its first and last place and the width that its segments stay below.
+    """
     per_stretch = max(2, SEGMENTS // len(stretches))
     stretch, segment, inside = F.lit(0), F.lit(0).cast("long"), F.lit(False)
-    for k, (first, last) in enumerate(stretches):
+    for k, (first, last, below) in enumerate(stretches):
         within = F.col("place").between(first, last)
-        width = -(-(last - first + 1) // per_stretch)
+        width = min(-(-(last - first + 1) // per_stretch), max(1, below // 2))
         stretch = F.when(within, k).otherwise(stretch)
         segment = F.when(within, F.expr(f"(place - {first}) div {width}")).otherwise(segment)
         inside = inside | within
@@ -109,7 +112,7 @@ def _summed(groups: DataFrame, stretches: list[tuple[int, int]]) -> Segments:
 
 def minimax_cuts(groups: DataFrame, n_shards: int) -> list[int]:
     """First places of the shards after the first; `groups` has (place, size) of every group."""
-    segments = _summed(groups, [(0, _PLACES - 1)])
+    segments = _summed(groups, [(0, _PLACES - 1, _PLACES)])
     while True:
         low, high = segments.capacity(n_shards, True), segments.capacity(n_shards, False)
         earliest, latest = segments.fill(low, n_shards, False)[0], segments.fill(high, n_shards, True)[0]
@@ -122,7 +125,9 @@ def minimax_cuts(groups: DataFrame, n_shards: int) -> list[int]:
         if low == high or not unsure.any():
             break
         edges = np.flatnonzero(np.diff(np.concatenate(([0], unsure, [0]))))
-        stretches = [(int(segments.first[a]), int(segments.last[b - 1])) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+        # The widest segment of each stretch is halved at least, so the search ends.
+        widths = segments.last - segments.first + 1
+        stretches = [(int(segments.first[a]), int(segments.last[b - 1]), int(widths[a:b].max())) for a, b in zip(edges[::2], edges[1::2], strict=True)]
         finer = _summed(groups, stretches)
         kept = ~unsure
         columns = [np.concatenate((getattr(segments, c)[kept], getattr(finer, c))) for c in ("first", "last", "size", "whole")]
