@@ -7,19 +7,20 @@ DataFrame.  Production deployments start the same queries on
 `read_kafka_messages` with a processing-time trigger.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlake.operators import posts as post_ops
 from postlake.operators import versions
 from postlake.session import new_work_dir
 from postlake.sources.stream import read_file_messages
-from postlake.streaming import ingest, windows
+from postlake.sources.tables import table_path
+from postlake.streaming import batch_log, ingest, windows
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_file_messages(spark, data_dir, file_glob="post_messages.parquet")
+    # As a pattern, the path stands for a single file as well as for a folder of part files.
+    return read_file_messages(spark, f"{table_path(data_dir, 'post_messages')[:-1]}[t]")
 
 
 def _run_ingest(spark: SparkSession, data_dir: str, name: str) -> ingest.IngestPaths:
@@ -41,152 +42,65 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_metrics(spark, paths)
 
 
-MESSAGE_OUT_SCHEMA = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
+def _logged(spark: SparkSession, rows: DataFrame, out: str, key: list[str]) -> DataFrame:
+    """Run a stream into the log under `out` until caught up, and read the log."""
+    batch_log.start_log(rows, f"{out}/log", f"{out}/checkpoint", key).awaitTermination()
+    return batch_log.read_log(spark, f"{out}/log", rows.schema, key)
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, start_at: str | None = None) -> DataFrame:
     """Records of the topic as text with partition and offset; re-read copies delivered once.
 
-    Each micro-batch writes its distinct records to its own folder (overwrite,
-    so a replay is idempotent); the reader keeps one row per (partition, offset).
+    With an `out_dir` used before, the stream resumes from its checkpoint and adds only new
+    records.  `start_at`, a timestamp, leaves out records that the broker appended earlier.
     """
-    out = new_work_dir(spark, "message_stream")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("value", "partition", "offset").dropDuplicates(post_ops.DELIVERY_KEY).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/records/batch={batch_id}")
-
-    query = (
-        _messages(spark, data_dir)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    records = spark.read.schema(MESSAGE_OUT_SCHEMA).parquet(f"{out}/records")
-    return records.dropDuplicates(post_ops.DELIVERY_KEY)
-
-
-def _run_keys(spark: SparkSession, keys: DataFrame, name: str) -> DataFrame:
-    out = new_work_dir(spark, name)
-    schema = keys.schema
-    windows.start_append(keys, f"{out}/keys", f"{out}/checkpoint").awaitTermination()
-    return spark.read.schema(schema).parquet(f"{out}/keys")
+    records = _messages(spark, data_dir)
+    if start_at is not None:
+        records = records.where(F.col("timestamp") >= F.lit(start_at).cast("timestamp"))
+    out = (out_dir or new_work_dir(spark, "message_stream")).rstrip("/")
+    return _logged(spark, records.select("value", "partition", "offset"), out, post_ops.DELIVERY_KEY)
 
 
 def windowed_hashtag_trends(spark: SparkSession, data_dir: str, k: int = 10, lateness_minutes: int = 10) -> DataFrame:
     """Top k hashtags of each UTC hour of creation, counting deliveries up to the lateness limit."""
-    keys = _run_keys(spark, windows.hashtag_keys(_messages(spark, data_dir), lateness_minutes), "hashtag_trends")
-    return windows.top_k_per_window(keys, "tag", k).select("window_start", "window_end", "pos", "tag", "n_posts")
+    keys = windows.hashtag_keys(_messages(spark, data_dir), lateness_minutes)
+    logged = _logged(spark, keys, new_work_dir(spark, "hashtag_trends"), keys.columns)
+    return windows.top_k_per_window(logged, "tag", k)
 
 
 def sliding_language_counts(spark: SparkSession, data_dir: str, lateness_minutes: int = 10) -> DataFrame:
     """Distinct posts per language in one-hour windows sliding every 15 minutes."""
-    keys = _run_keys(spark, windows.language_keys(_messages(spark, data_dir), lateness_minutes), "language_counts")
-    return keys.groupBy("window_start", "window_end", "lang").agg(F.count(F.lit(1)).alias("n_posts"))
-
-
-FIRST_SEEN_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("first_partition", T.IntegerType()),
-        T.StructField("first_offset", T.LongType()),
-        T.StructField("first_arrival", T.TimestampType()),
-        T.StructField("author_id", T.StringType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
-DELIVERY_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
-
-
-def first_seen_notifications(deliveries: DataFrame) -> DataFrame:
-    """Streaming: each id's earliest delivery within the micro-batch where it first appears.
-
-    The per-id flag "already notified" lives in the query's state store
-    (keyed by id, checkpointed with the query), so each micro-batch costs work
-    in proportion to its own rows, and an id is never emitted twice.
-    """
-
-    def first_delivery(key, batches, state):
-        # Shipped to the tasks by value: it needs only pandas there.
-        import pandas as pd
-
-        frames = list(batches)
-        if state.exists:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["timestamp", "partition", "offset"])
-        first = rows.iloc[:1]
-        state.update((True,))
-        yield pd.DataFrame(
-            {
-                "id": first["id"].values,
-                "first_partition": first["partition"].values,
-                "first_offset": first["offset"].values,
-                "first_arrival": first["timestamp"].values,
-                "author_id": first["author_id"].values,
-                "text": first["text"].values,
-            }
-        )
-
-    return deliveries.groupBy("id").applyInPandasWithState(
-        first_delivery,
-        outputStructType=FIRST_SEEN_SCHEMA,
-        stateStructType="notified boolean",
-        outputMode="append",
-        timeoutConf="NoTimeout",
+    keys = windows.language_keys(_messages(spark, data_dir), lateness_minutes)
+    logged = _logged(spark, keys, new_work_dir(spark, "language_counts"), keys.columns)
+    return logged.groupBy("window_start", "window_end", "lang").agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each id at its earliest delivery, with its number of deliveries; `deliveries` has no copies."""
+    same_id = Window.partitionBy("id")
+    ranked = deliveries.select(
+        "*",
+        F.row_number().over(same_id.orderBy("timestamp", "partition", "offset")).alias("place"),
+        F.count(F.lit(1)).over(same_id).alias("n_deliveries"),
+    )
+    return ranked.where(F.col("place") == 1).select(
+        "id",
+        F.col("partition").alias("first_partition"),
+        F.col("offset").alias("first_offset"),
+        F.col("timestamp").alias("first_arrival"),
+        "author_id",
+        "text",
+        "n_deliveries",
     )
 
 
 def first_seen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post id once, at its earliest valid delivery: new-post notifications.
 
-    One query appends the notifications (state store keyed by id); a second
-    appends every valid delivery key, so the report can also count the
-    distinct deliveries of each id.
+    The stream logs every valid delivery; which one came first is decided when the log is
+    read, so an earlier delivery in a later batch still counts.
     """
-    out = new_work_dir(spark, "first_seen_posts")
     valid = post_ops.valid_deliveries(_messages(spark, data_dir)).select(
         "id", "partition", "offset", "timestamp", "author_id", "text"
     )
-    notify = (
-        first_seen_notifications(valid)
-        .writeStream.format("parquet")
-        .option("path", f"{out}/notified")
-        .option("checkpointLocation", f"{out}/checkpoints/notified")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    log = (
-        valid.select("id", "partition", "offset")
-        .writeStream.format("parquet")
-        .option("path", f"{out}/deliveries")
-        .option("checkpointLocation", f"{out}/checkpoints/deliveries")
-        .trigger(availableNow=True)
-        .start()
-    )
-    notify.awaitTermination()
-    log.awaitTermination()
-    notified = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(f"{out}/notified")
-    counts = (
-        spark.read.schema(DELIVERY_SCHEMA)
-        .parquet(f"{out}/deliveries")
-        .dropDuplicates(post_ops.DELIVERY_KEY)
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("n_deliveries"))
-    )
-    return notified.join(counts, "id", "left").select(*FIRST_SEEN_SCHEMA.fieldNames(), "n_deliveries")
+    return first_deliveries(_logged(spark, valid, new_work_dir(spark, "first_seen_posts"), post_ops.DELIVERY_KEY))

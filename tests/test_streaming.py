@@ -2,13 +2,18 @@
 
 import os
 import tempfile
+from collections import defaultdict
+from datetime import datetime, timedelta
+
+import pytest
+from pyspark.sql import functions as F
 
 from postlake import schemas
 from postlake.operators import versions
 from postlake.plans import table_jobs
 from postlake.sources.stream import read_file_messages
 from postlake.sources.tables import read_messages
-from postlake.streaming import ingest
+from postlake.streaming import batch_log, ingest, jobs, live, windows
 
 
 def _split_feed(spark, odd_dir, folder, n_files):
@@ -66,30 +71,19 @@ def test_replayed_batch_adds_no_rows(spark, odd_dir):
     assert ingest.read_metrics(spark, paths).count() == 1
 
 
-def test_hourly_trends_across_batches_match_the_rule(spark, odd_dir, deliveries):
-    from collections import defaultdict
-    from datetime import datetime, timedelta
-
-    from postlake.streaming import windows
-
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_hourly_trends_match_the_rule_in_any_order(spark, odd_dir, deliveries, newest_first):
     root = tempfile.mkdtemp(prefix="trends-test-")
     staged, landing = f"{root}/staged", f"{root}/landing"
-    # Four files in arrival order, dropped one per run so the watermark advances.
+    # Four files by arrival, read one after the other.
     read_messages(spark, odd_dir).repartitionByRange(4, "timestamp").write.parquet(staged)
-    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
     os.makedirs(landing)
-    schema = windows.hashtag_keys(read_file_messages(spark, landing, max_files_per_trigger=1)).schema
-    for name in files:
+    keys = windows.hashtag_keys(read_file_messages(spark, landing, max_files_per_trigger=1))
+    for name in sorted((f for f in os.listdir(staged) if f.endswith(".parquet")), reverse=newest_first):
         os.link(f"{staged}/{name}", f"{landing}/{name}")
-        windows.start_append(
-            windows.hashtag_keys(read_file_messages(spark, landing, max_files_per_trigger=1)),
-            f"{root}/keys",
-            f"{root}/checkpoint",
-        ).awaitTermination()
-    got = {
-        (r["window_start"], r["pos"]): (r["tag"], r["n_posts"])
-        for r in windows.top_k_per_window(spark.read.schema(schema).parquet(f"{root}/keys"), "tag", 10).collect()
-    }
+        batch_log.start_log(keys, f"{root}/log", f"{root}/checkpoint", keys.columns).awaitTermination()
+    logged = batch_log.read_log(spark, f"{root}/log", keys.schema, keys.columns)
+    got = {(r["window_start"], r["pos"]): (r["tag"], r["n_posts"]) for r in windows.top_k_per_window(logged, "tag", 10).collect()}
 
     counted = defaultdict(set)
     for r in deliveries:
@@ -107,3 +101,50 @@ def test_hourly_trends_across_batches_match_the_rule(spark, odd_dir, deliveries)
         for pos, (neg, tag) in enumerate(sorted(entries)[:10], start=1):
             expected[(window_start, pos)] = (tag, -neg)
     assert got == expected
+
+
+STREAMING_JOBS = [
+    jobs.message_stream,
+    jobs.stream_ingest,
+    jobs.first_seen_posts,
+    jobs.windowed_hashtag_trends,
+    jobs.sliding_language_counts,
+]
+
+
+@pytest.mark.parametrize("job", STREAMING_JOBS, ids=lambda f: f.__name__)
+def test_a_folder_of_part_files_gives_the_same_as_one_file(spark, odd_dir, job):
+    folder = tempfile.mkdtemp(prefix="parts-test-")
+    read_messages(spark, odd_dir).repartition(3, "offset").write.parquet(f"{folder}/post_messages.parquet")
+    one, parts = (sorted(job(spark, d).collect(), key=repr) for d in (odd_dir, folder))
+    assert one and one == parts
+
+
+def test_one_post_from_the_future_silences_no_other(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="future-test-")
+    messages = read_messages(spark, odd_dir)
+    value = '{"data": {"id": "1", "text": "#soon", "created_at": "2030-01-01T00:00:00.000Z"}}'  # made up
+    future = messages.limit(1).select("key", F.lit(value).alias("value"), "topic", "partition", F.lit(-1).cast("bigint").alias("offset"), "timestamp")
+    future.union(messages).write.parquet(f"{folder}/post_messages.parquet")
+    before, after = (set(jobs.windowed_hashtag_trends(spark, d).collect()) for d in (odd_dir, folder))
+    assert before < after and [r["tag"] for r in after - before] == ["soon"]
+
+
+def test_message_stream_resumes_and_starts_late(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="resume-test-")
+    first = jobs.message_stream(spark, odd_dir, out).count()
+    assert jobs.message_stream(spark, odd_dir, out).count() == first
+    assert jobs.message_stream(spark, odd_dir, start_at="2026-03-08").count() < first
+
+
+def test_live_ingest_goes_on_after_a_stop(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="live-test-")
+    files = _split_feed(spark, odd_dir, f"{root}/staged", 2)
+    os.makedirs(f"{root}/landing")
+    for name in files:
+        os.link(f"{root}/staged/{name}", f"{root}/landing/{name}")
+        query = live.start(spark, f"{root}/out", folder=f"{root}/landing", trigger="0 seconds")
+        query.processAllAvailable()
+        query.stop()
+    got, expected = versions.scan_posts(spark, f"{root}/out/posts"), table_jobs.message_backfill(spark, odd_dir)
+    assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr)
