@@ -20,7 +20,8 @@ def geo_bbox(places: Column) -> Column:
 def bbox_cell(geo_bbox_text: Column) -> Column:
     """One-degree grid cell (lon, lat) of the centre of a 'w, s, e, n' box, or null.
 
-    The text must split into exactly four parts that all read as finite numbers.
+    The text must split into exactly four parts that all read as finite numbers, and the
+    cell's numbers must fit an int.
     """
     parts = F.split(geo_bbox_text, BBOX_SEPARATOR, -1)
     nums = F.transform(parts, lambda p: p.try_cast("double"))
@@ -28,11 +29,8 @@ def bbox_cell(geo_bbox_text: Column) -> Column:
         (F.size(parts) == 4)
         & F.forall(nums, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     )
-    lon = (F.get(nums, 0) + F.get(nums, 2)) / 2
-    lat = (F.get(nums, 1) + F.get(nums, 3)) / 2
+    lon = F.floor((F.get(nums, 0) + F.get(nums, 2)) / 2).try_cast("int")
+    lat = F.floor((F.get(nums, 1) + F.get(nums, 3)) / 2).try_cast("int")
     return F.when(
-        ok,
-        F.struct(
-            F.floor(lon).cast("int").alias("cell_lon"), F.floor(lat).cast("int").alias("cell_lat")
-        ),
+        ok & lon.isNotNull() & lat.isNotNull(), F.struct(lon.alias("cell_lon"), lat.alias("cell_lat"))
     )

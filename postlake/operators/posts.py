@@ -19,9 +19,16 @@ from postlake.functions import geo, text, times
 # Reasons a non-empty record cannot become a post, in the order they are tested.
 REJECT_REASONS = ("blank", "malformed", "missing_data", "missing_id", "bad_created_at")
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 # A single JSON object ends with '}' and optional JSON whitespace.
 _OBJECT_END = r"\}[ \t\n\r]*\z"
+# Fields of `data` that must be JSON strings; `from_json` would take any value for text.
+_TEXT_FIELDS = ("id", "author_id", "text", "lang", "source", "created_at")
 
 DELIVERY_KEY = ["partition", "offset"]
 BUILD_POSTS_COLUMNS = DELIVERY_KEY + schemas.POST_COLUMNS
@@ -33,13 +40,31 @@ def drop_empty(messages: DataFrame) -> DataFrame:
 
 
 def _with_envelope(messages: DataFrame) -> DataFrame:
-    """Add `_envelope`, the parsed JSON value, through a generator.
+    """Add `_envelope`, the parsed JSON value, and `_fits`, whether it is one well-typed value.
 
     Sitting in a generator, the parse cannot be copied into later filters
     on the parsed fields, so each value is parsed exactly once.
     """
     parsed = F.from_json(F.col("value"), schemas.ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    return messages.select("*", F.explode(F.array(parsed)).alias("_envelope"))
+    # As the only member of an array, the value can have nothing before or after it.
+    as_array = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    fits = F.get(F.transform(F.array(as_array), _fits), 0)
+    both = F.struct(parsed.alias("envelope"), fits.alias("fits"))
+    found = messages.select("*", F.explode(F.array(both)).alias("_parsed"))
+    return found.select(*messages.columns, F.col("_parsed.envelope").alias("_envelope"), F.col("_parsed.fits").alias("_fits"))
+
+
+def _fits(values: Column) -> Column:
+    """Whether a JSON array has one member, whose text fields are strings or null."""
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(values, path, "variant"))
+
+    ok = values.isNotNull() & kind("$[1]").isNull()
+    for field in _TEXT_FIELDS:
+        ok = ok & F.coalesce(kind(f"$[0].data.{field}").isin("STRING", "VOID"), F.lit(True))
+    users = kind("$[0].includes.users")
+    return ok & ~F.coalesce(users.rlike(r"\b(id|username): (?!STRING|VOID)"), F.lit(False))
 
 
 def _corrupt(envelope: Column) -> Column:
@@ -47,6 +72,7 @@ def _corrupt(envelope: Column) -> Column:
         envelope.isNull()
         | envelope.getField(schemas.CORRUPT_FIELD).isNotNull()
         | ~F.col("value").rlike(_OBJECT_END)
+        | ~F.col("_fits")
     )
 
 
