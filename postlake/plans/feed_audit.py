@@ -9,7 +9,6 @@ aggregations (partial before the shuffle) and from joins keyed on
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.operators import joins
 from postlake.operators import posts as post_ops
 from postlake.sources.tables import read_messages
 
@@ -54,9 +53,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered per partition to pair starts with ends.
     """
     present = read_messages(spark, data_dir).select("partition", "offset").distinct()
-    bounds = joins.broadcast_if_small(
-        present.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    )
+    bounds = present.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     after = present.select("partition", (F.col("offset") + 1).alias("offset"))
     before = present.select("partition", (F.col("offset") - 1).alias("offset"))
     starts = (
@@ -112,7 +109,7 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids delivered more than once: deliveries, distinct message versions and re-read rows."""
     deliveries = post_ops.valid_deliveries(read_messages(spark, data_dir)).select(
-        "id", "partition", "offset", "value", "timestamp"
+        "id", "partition", "offset", F.sha2("value", 256).alias("value"), "timestamp"
     )
     per_record = deliveries.groupBy("id", "partition", "offset").agg(
         F.count(F.lit(1)).alias("copies"), F.first("value").alias("value"), F.min("timestamp").alias("timestamp")

@@ -5,10 +5,9 @@ returns a DataFrame; nothing is collected.  Current posts are derived from
 `post_messages` in the same plan (latest valid delivery per id), exactly what
 the ingest writes and `scan_posts` reads back.
 
-Where an ingest already maintains the posts table, set the session options
-`spark.postlake.postsTable` (its versions folder) and optionally
-`spark.postlake.postsBase` (its latest compacted base); reports then read
-that columnar table instead of parsing the raw feed again.
+Where an ingest already maintains the posts table, pass what
+`operators.versions.scan_posts` reads from it to the functions of
+`operators.reports`, which then needn't parse the raw feed again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 
 from postlake.functions import text, times
 from postlake.operators import posts as post_ops
-from postlake.operators import reports, sketches
-from postlake.operators.versions import current_posts, scan_posts
+from postlake.operators import reports
+from postlake.operators.versions import current_posts
 from postlake.sources.tables import read_documents, read_messages
 
 
@@ -164,15 +163,9 @@ ORDER BY n_posts DESC, username ASC NULLS LAST
 LIMIT 10
 """
 
-POSTS_TABLE_CONF = "spark.postlake.postsTable"
-POSTS_BASE_CONF = "spark.postlake.postsBase"
-
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current posts: from the maintained posts table when one is configured, else from the feed."""
-    table = spark.conf.get(POSTS_TABLE_CONF, None)
-    if table:
-        return scan_posts(spark, table, spark.conf.get(POSTS_BASE_CONF, None) or None)
+    """Current posts of the feed."""
     return current_posts(read_messages(spark, data_dir))
 
 
@@ -371,11 +364,11 @@ def text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.text_length_quantiles(current(spark, data_dir))
 
 
-def top_hashtags_approx(spark: SparkSession, data_dir: str, k: int = 20, epsilon: float = 0.001) -> DataFrame:
-    """Heavy-hitter hashtags by uses, from bounded-memory summaries; counts overestimate by <= epsilon * T."""
-    items = current(spark, data_dir).select(F.explode("hashtags").alias("item"))
-    hitters = sketches.heavy_hitters(items, k, epsilon)
-    return hitters.select(F.col("item").alias("tag"), F.col("n_approx").alias("n_uses_approx"))
+def top_hashtags_approx(spark: SparkSession, data_dir: str, k: int = 20, max_tags: int = 10_000) -> DataFrame:
+    """The k hashtags with most uses, approximately: each task tracks at most `max_tags` tags."""
+    tags = current(spark, data_dir).select(F.explode("hashtags").alias("tag"))
+    top = tags.agg(F.expr(f"approx_top_k(tag, {int(k)}, {int(max_tags)})").alias("top"))
+    return top.select(F.inline("top").alias("tag", "n_uses_approx"))
 
 
 # --- free prose -----------------------------------------------------------------------

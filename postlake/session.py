@@ -1,6 +1,5 @@
 """Session settings and the shared folder that jobs write their tables under."""
 
-import os
 import tempfile
 import uuid
 
@@ -33,11 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    path = f"{checkpoint_root(spark)}/postlake/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """Path of a fresh folder for one run of a job, under the shared checkpoint folder; Spark creates it."""
+    return f"{checkpoint_root(spark)}/postlake/{name}/{uuid.uuid4().hex}"
 
 
 def build_session(app_name: str = "postlake", master: str | None = None) -> SparkSession:

@@ -1,49 +1,35 @@
 """Approximate and learned jobs checked against their stated error bounds."""
 
 import bisect
-from collections import Counter, defaultdict
+from collections import defaultdict
 
-from postlake.operators import sketches
 from postlake.plans import language, near_duplicates, post_reports
 
 
-def test_heavy_hitters_bounds_with_reduction(spark):
-    # A skewed stream of made-up items, spread over several partitions so that
-    # every task summary overflows and the merge has to reduce again.
-    items = []
-    for i in range(200):
-        items += [f"item{i:03d}"] * max(1, 400 // (i + 1))
-    counts = Counter(items)
-    total = len(items)
-    epsilon, k = 0.02, 5
-    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(6)
-    got = {r["item"]: r["n_approx"] for r in sketches.heavy_hitters(df, k, epsilon).collect()}
-    assert len(got) <= k
-    for item, n in got.items():
-        assert counts[item] <= n <= counts[item] + epsilon * total
-    kth = sorted(counts.values(), reverse=True)[k - 1]
-    for item, n in counts.items():
-        if n > kth + epsilon * total:
-            assert item in got
+def test_approximate_hashtag_uses(spark, test_data_dir):
+    data_dir = f"{test_data_dir}/sf0.01"
+    exact = {r["tag"]: r["n_uses"] for r in post_reports.hashtag_counts(spark, data_dir).collect()}
+    top = post_reports.top_hashtags_approx(spark, data_dir).collect()
+    bound = 0.001 * sum(exact.values())
+    assert len(top) == 20 and all(abs(r["n_uses_approx"] - exact[r["tag"]]) <= bound for r in top)
+    assert min(exact[r["tag"]] for r in top) >= sorted(exact.values())[-20] - bound
 
 
-def test_near_duplicate_pairs(spark):
-    # Made-up short posts: two near copies, one exact copy and an unrelated text.
+def test_near_duplicate_groups(spark):
+    # Made-up short posts: copies and a near copy by several authors, the first of them unknown.
     rows = [
-        ("1", "a", "Big sale today only at the corner shop, come early!"),
-        ("2", "b", "big sale today only at the corner shop,  come early!!"),
-        ("3", "c", "Big sale today only at the corner shop, come early!"),
-        ("4", "d", "Completely different words about the weather tomorrow"),
-        ("5", "a", "Big sale today only at the corner shop, come early!"),
+        ("0", None, "Big sale today only at the corner shop, come early!", False),
+        ("1", "a", "Big sale today only at the corner shop, come early!", False),
+        ("2", "b", "big sale today only at the corner shop,  come early!!", False),
+        ("3", "c", "Big sale today only at the corner shop, come early!", False),
+        ("4", "d", "Completely different words about the weather tomorrow", False),
+        ("5", "d", "Completely different words about the weather tomorrow", False),
+        ("6", "e", "RT @d: something that everybody passes on", True),
+        ("7", "f", "RT @d: something that everybody passes on", True),
     ]
-    posts = spark.createDataFrame(rows, "id string, author_id string, text string")
-    pairs = near_duplicates.near_duplicate_pairs(posts).collect()
-    linked = {(r["id_a"], r["id_b"]) for r in pairs}
-    assert all(r["similarity"] >= near_duplicates.MIN_SIMILARITY for r in pairs)
-    assert all(r["id_a"] < r["id_b"] for r in pairs)
-    assert not any("4" in p for p in linked)
-    # Every copy is linked to the group's representative.
-    assert {("1", "2"), ("1", "3"), ("1", "5")} <= linked
+    posts = spark.createDataFrame(rows, "id string, author_id string, text string, is_retweet boolean")
+    found = near_duplicates.near_duplicate_groups(posts).collect()
+    assert {r["id"] for r in found} == {"1", "2", "3"} and len({r["group_id"] for r in found}) == 1
 
 
 def test_quantiles_and_distinct_counts_within_bounds(spark, test_data_dir, current_rows):

@@ -136,17 +136,10 @@ def test_command_line_writes_a_job_result(spark, odd_dir):
 
 
 def test_reports_can_read_the_maintained_table(spark, odd_dir):
+    from postlake.operators import reports
     from postlake.plans import post_reports
 
-    from_feed = sorted(post_reports.hashtag_counts(spark, odd_dir).collect())
     out = _scratch()
     table_jobs.message_backfill(spark, odd_dir, out_dir=out)
-    base = versions.compact(spark, f"{out}/posts", _scratch() + "/base")
-    spark.conf.set(post_reports.POSTS_TABLE_CONF, _scratch() + "/empty")
-    spark.conf.set(post_reports.POSTS_BASE_CONF, base)
-    try:
-        assert sorted(post_reports.hashtag_counts(spark, odd_dir).collect()) == from_feed
-        assert "from_json" not in post_reports.current(spark, odd_dir)._jdf.queryExecution().toString()
-    finally:
-        spark.conf.unset(post_reports.POSTS_TABLE_CONF)
-        spark.conf.unset(post_reports.POSTS_BASE_CONF)
+    from_table = reports.hashtag_counts(versions.scan_posts(spark, f"{out}/posts"))
+    assert sorted(from_table.collect()) == sorted(post_reports.hashtag_counts(spark, odd_dir).collect())
