@@ -23,6 +23,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -324,7 +325,12 @@ def token_ids(text: Column, tokenizer_path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokenizer_path)
         for texts in batches:
-            yield pa.array([[i for ids in encoder.encode(t.as_py() or "") for i in ids] for t in texts], pa.list_(pa.int32()))
+            parts, ends = [np.zeros(0, np.int32)], [0]
+            for text in texts:
+                own = [np.array(ids, np.int32) for ids in encoder.encode(text.as_py() or "")]
+                parts += own
+                ends.append(ends[-1] + sum(map(len, own)))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
 
     return encode(text)
 
