@@ -108,7 +108,8 @@ def find_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id",
     spark, notices = documents.sparkSession, notices or NOTICES
     lowered = F.lower(F.col(text))
     possible = F.lit(False)
-    for word in _telling_words(spark, notices):
+    telling = _telling_words(spark, notices)
+    for word in telling:
         possible = possible | F.contains(lowered, F.lit(word))
     table = notice_table(spark, notices)
     # Notices of similar length share a window size: the next power of two.
@@ -119,6 +120,8 @@ def find_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id",
     for size in sizes:
         own = table.where((F.size("notice_words") <= size) & (F.size("notice_words") > size // 2))
         windows = texts.select("_key", F.explode(overlapping_windows(F.col("_words"), size)).alias("window"))
+        if "" not in telling:
+            windows = windows.where(F.arrays_overlap("window", F.array(*map(F.lit, telling))))
         windows = windows.select("_key", shingles(F.col("window")).alias("shingles")).where(F.size("shingles") > 0)
         keyed = windows.select("_key", "shingles", F.explode(bands(F.col("shingles"))).alias("b")).select("_key", "shingles", "b.*")
         wanted = own.select("license", "notice_shingles", F.explode(bands(F.col("notice_shingles"))).alias("b")).select("license", "notice_shingles", "b.*")
