@@ -8,7 +8,7 @@ of their input.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.bpe import decoded_text, token_ids
+from postlake.llm.bpe import token_ids
 from postlake.llm.decontamination import benchmark_hits, without_spans
 from postlake.llm.near_duplicates import without_near_duplicates
 from postlake.llm.personal_data import without_personal_data
@@ -48,10 +48,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text again."""
-    path = tokenizer_file(TOKENIZER)
-    ids = docs.withColumn("token_ids", token_ids(F.col("text"), path))
-    restored = decoded_text(F.col("token_ids"), path) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), restored.alias("restored"))
+    found = docs.select("doc_id", "lang", "source", token_ids(F.col("text"), tokenizer_file(TOKENIZER)).alias("found"))
+    return found.select("doc_id", "lang", "source", "found.token_ids", F.size("found.token_ids").alias("n_tokens"), "found.restored")
 
 
 STAGES = [

@@ -36,6 +36,8 @@ PIECE_CHARS = 1 << 16
 _CODES = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
 #: Runs that a worker remembers, before it starts anew.
 KNOWN_RUNS = 700_000
+#: Ids after which a worker hands its lists to Spark.
+OUTPUT_IDS = 1 << 20
 #: Control characters that `str.split` takes for blanks and tokenizers don't.
 _OTHER_BLANKS = re.compile("[\x1c-\x1f]")
 #: A word of Latin letters that have no other composed form, then signs without apostrophes.
@@ -44,14 +46,17 @@ _CUT = re.compile(r"[ \n](?=[^\s])")
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
-    """Cut a text at blanks into pieces of about `size` characters; only a longer run is longer."""
+    """Cut a text at blanks into pieces of about `size` characters; only a longer run is longer.
+
+    The blank stays with the word after it, as byte-level vocabularies have it.
+    """
     start = 0
     while len(text) - start > size:
         cut = _CUT.search(text, start + size)
         if cut is None:
             break
-        yield text[start : cut.end()]
-        start = cut.end()
+        yield text[start : cut.start()]
+        start = cut.start()
     yield text[start:]
 
 
@@ -254,7 +259,6 @@ class Decoder:
             yield state.decode(b"".join(map(self.table.__getitem__, ids)))
         yield state.decode(b"", final=True)
 
-
     def decode_runs(self, runs: list[str]) -> list[str]:
         """The text of ids as `Encoder.encode_runs` gives them, for tokenizers without decoder."""
         found = list(map(self.known.get, runs))
@@ -319,32 +323,44 @@ def _digests(encoder: Encoder, decoder: Decoder, text: str) -> tuple[int, str, s
 
 
 def token_ids(text: Column, tokenizer_path: str) -> Column:
-    """The ids of each text; an empty list for a null or empty one."""
+    """`token_ids` of each text, and `restored`: whether they decode to the text again.
 
-    @F.arrow_udf("array<int>")
+    A null or empty text has an empty list.  Lists leave the worker in parts of about
+    `OUTPUT_IDS`, however many texts Spark hands over at once.
+    """
+
+    @F.arrow_udf("struct<token_ids:array<int>,restored:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokenizer_path)
+        encoder, decoder = Encoder(tokenizer_path), Decoder(tokenizer_path)
         for texts in batches:
-            parts, ends = [np.zeros(0, np.int32)], [0]
-            for text in texts:
-                own = [np.array(ids, np.int32) for ids in encoder.encode(text.as_py() or "")]
+            parts, ends, restored = [np.zeros(0, np.int32)], [0], []
+            for value in texts:
+                text = value.as_py() or ""
+                own = [np.array(ids, np.int32) for ids in encoder.encode(text)]
+                restored.append(_starts_in_turn(text, decoder.decode(ids.tolist() for ids in own)))
                 parts += own
                 ends.append(ends[-1] + sum(map(len, own)))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+                if ends[-1] >= OUTPUT_IDS:
+                    yield _id_lists(parts, ends, restored)
+                    parts, ends, restored = [np.zeros(0, np.int32)], [0], []
+            yield _id_lists(parts, ends, restored)
 
     return encode(text)
 
 
-def decoded_text(ids: Column, tokenizer_path: str) -> Column:
-    """The text that lists of ids stand for; empty for a null list."""
+def _starts_in_turn(text: str, parts: Iterable[str]) -> bool:
+    """Whether the parts, end to end, are the text."""
+    at = 0
+    for part in parts:
+        if not text.startswith(part, at):
+            return False
+        at += len(part)
+    return at == len(text)
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(tokenizer_path)
-        for lists in batches:
-            yield pa.array(["".join(decoder.decode([x.as_py() or []])) for x in lists], pa.string())
 
-    return decode(ids)
+def _id_lists(parts: list[np.ndarray], ends: list[int], restored: list[bool]) -> pa.Array:
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+    return pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["token_ids", "restored"])
 
 
 def document_encoding(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

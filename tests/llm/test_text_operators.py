@@ -43,11 +43,14 @@ def test_encoding_equals_the_tokenizer_library(spark, data_dir, documents):
         assert row["decoded_sha256"] == _sha(library.decode(ids, skip_special_tokens=False))
 
 
-def test_byte_level_encoding_decodes_to_the_same_text(spark, documents):
+def test_byte_level_ids_decode_to_the_same_text(spark, documents):
     path, texts = tokenizer_file("byte_bpe_50k.json"), _texts()
-    rows = spark.createDataFrame(*documents(texts)).select("doc_id", bpe.token_ids(F.col("text"), path).alias("ids"))
-    for row in rows.select("doc_id", "ids", bpe.decoded_text(rows.ids, path).alias("again")).collect():
-        assert row["again"] == (texts[row["doc_id"]] or "")
+    library = load_tokenizer(path)
+    rows = spark.createDataFrame(*documents(texts)).select("doc_id", bpe.token_ids(F.col("text"), path).alias("found"))
+    for row in rows.select("doc_id", "found.*").collect():
+        text = texts[row["doc_id"]] or ""
+        assert row["token_ids"] == library.encode(text, add_special_tokens=False).ids, row["doc_id"]
+        assert row["restored"], row["doc_id"]
 
 
 def test_long_run_encoder_emits_the_merge_result_with_bounded_memory():
