@@ -14,11 +14,14 @@ import sys
 
 from postlake.plans import (
     authors,
+    discussions,
     feed_audit,
+    keyword_index,
     landing_jobs,
     language,
     near_duplicates,
     post_reports,
+    rebuild,
     retweets,
     store_jobs,
     table_jobs,
@@ -29,10 +32,13 @@ from postlake.streaming import jobs as streaming_jobs
 JOB_MODULES = [
     post_reports,
     authors,
+    discussions,
     feed_audit,
+    keyword_index,
     landing_jobs,
     language,
     near_duplicates,
+    rebuild,
     retweets,
     store_jobs,
     table_jobs,

@@ -13,8 +13,10 @@ location; reading that base plus any newer batches gives the same current
 rows as reading every version.
 """
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +72,17 @@ def current_posts(messages: DataFrame, with_version_columns: bool = False) -> Da
     return latest_versions(versioned.select(*schemas.POST_COLUMNS, *schemas.VERSION_COLUMNS)).select(*columns)
 
 
+def current_posts_with(messages: DataFrame, fields: Callable[[Column], Column], columns: list[str]) -> DataFrame:
+    """Columns of current posts, and `envelope`: what `fields` takes from the message each comes from.
+
+    `fields` gets the message as a variant.  Only what it returns is shuffled, not the message.
+    """
+    taken = F.get(F.transform(F.array(F.try_parse_json("value")), fields), 0)
+    versioned = with_versions(post_ops.valid_deliveries(messages)).withColumn("envelope", taken)
+    kept = list(dict.fromkeys(["id", *columns]))
+    return latest_versions(versioned.select(*kept, "envelope", *schemas.VERSION_COLUMNS)).select(*columns, "envelope")
+
+
 def write_versions(versioned_posts: DataFrame, table_path: str, writer: str, batch_id: int) -> str:
     """Write one batch of versions; overwrites only this writer's batch folder."""
     path = f"{table_path.rstrip('/')}/writer={writer}/batch={int(batch_id)}"
@@ -79,7 +92,7 @@ def write_versions(versioned_posts: DataFrame, table_path: str, writer: str, bat
     return path
 
 
-def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
+def read_versions(spark: SparkSession, table_path: str, with_writer: bool = False) -> DataFrame:
     """Every stored version; an empty table gives zero rows with the declared columns."""
     try:
         rows = (
@@ -89,7 +102,7 @@ def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
         )
     except AnalysisException:
         rows = spark.createDataFrame([], _TABLE_SCHEMA)
-    return rows.select(*[f.name for f in VERSIONED_POST_SCHEMA.fields])
+    return rows.select(*VERSIONED_POST_SCHEMA.fieldNames(), *(["writer"] if with_writer else []))
 
 
 def read_base(spark: SparkSession, base_path: str | None) -> DataFrame:

@@ -4,7 +4,7 @@ An edge runs from a retweet's author username to the account named by the
 retweet's first mention ('RT @name: ...' gives 'name').
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions import text
@@ -53,3 +53,13 @@ def retweet_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85)
     """PageRank of every account over the retweet graph weighted by retweet counts."""
     edges = edges_from_posts(current(spark, data_dir))
     return graph.pagerank(edges, src="username", dst="target", weight="n_retweets", damping=damping)
+
+
+def retweet_pagerank_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k accounts of highest PageRank, with their position.
+
+    Ranks equal in six significant digits tie, whatever the order of their sums; ties go by name.
+    """
+    compared = F.format_string("%.5e", "rank").cast("double").desc()
+    top = retweet_pagerank(spark, data_dir).orderBy(compared, "username").limit(k)
+    return top.select(F.row_number().over(Window.orderBy(compared, "username")).alias("pos"), "username", "rank")
