@@ -45,8 +45,9 @@ def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
-    # Paths come back as URIs; the name is what follows the folder's own path.
+    # Paths come back as URIs, where a plus sign stands for itself; the name is what follows the folder's own path.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    files = reader.load(folder).select(path.alias("path"), F.col("value").alias("content"))
     prefix = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", folder.rstrip("/")) + "/"
     body = F.regexp_replace(F.col("content"), r"\n\z", "")
     return files.select(

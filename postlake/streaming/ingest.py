@@ -6,8 +6,9 @@ Every micro-batch goes through `foreachBatch`:
     -> posts    versioned rows under <table>/writer=<w>/batch=<id>/   (overwrite)
     -> rejects  raw record and reason under <rejects>/writer=<w>/batch=<id>/
     -> metrics  one row: batch id, records, posts, rejects
+    -> offsets  one row per topic partition: the next offset to read
 
-All three outputs overwrite their own batch folder, so a batch replayed after
+All outputs overwrite their own batch folder, so a batch replayed after
 a failure (same id, same records) replaces what it wrote before: replays add
 no rows.  The query's checkpoint records which offsets or files each batch
 consumed, so a restart resumes after the last committed batch.  A bad
@@ -50,12 +51,13 @@ class IngestPaths:
     rejects: str
     metrics: str
     checkpoint: str
+    offsets: str
     writer: str = "ingest"
 
     @classmethod
     def under(cls, root: str, writer: str = "ingest") -> "IngestPaths":
         root = root.rstrip("/")
-        return cls(f"{root}/posts", f"{root}/rejects", f"{root}/metrics", f"{root}/checkpoint", writer)
+        return cls(f"{root}/posts", f"{root}/rejects", f"{root}/metrics", f"{root}/checkpoint", f"{root}/offsets", writer)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> dict:
@@ -81,6 +83,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> dict:
             "value", "partition", "offset", "reason"
         )
         rejects.write.mode("overwrite").parquet(f"{paths.rejects}/writer={paths.writer}/batch={batch_id}")
+        # Noted last, once the records up to there are stored.
+        read_up_to = records.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+        read_up_to.write.mode("overwrite").parquet(f"{paths.offsets}/writer={paths.writer}/batch={batch_id}")
         metrics = {
             "batch_id": int(batch_id),
             "n_input": int(counts["n_input"]),
@@ -134,3 +139,20 @@ def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Rejected records with their reason, each (partition, offset) once."""
     rejects = spark.read.schema(schemas.REJECT_SCHEMA).parquet(f"{paths.rejects}/writer={paths.writer}")
     return rejects.select(*schemas.REJECT_SCHEMA.fieldNames()).dropDuplicates(post_ops.DELIVERY_KEY)
+
+
+def read_progress(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Per topic partition: the next offset to read, and the distinct records stored and rejected so far."""
+    logged = spark.read.schema("partition int, next_offset bigint").parquet(f"{paths.offsets}/writer={paths.writer}")
+    stored = versions.read_versions(spark, paths.table).select(
+        F.col("version_partition").alias("partition"), F.col("version_offset").alias("offset")
+    )
+    posts = stored.distinct().groupBy("partition").agg(F.count(F.lit(1)).alias("n_posts"))
+    rejects = read_rejects(spark, paths).groupBy("partition").agg(F.count(F.lit(1)).alias("n_rejected"))
+    return (
+        logged.groupBy("partition")
+        .agg(F.max("next_offset").alias("next_offset"))
+        .join(posts, "partition", "left")
+        .join(rejects, "partition", "left")
+        .select("partition", "next_offset", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_posts", "n_rejected")])
+    )
