@@ -9,8 +9,9 @@ nothing.  A read keeps, per id, the version with the greatest
 replaces every field, even with nulls, whatever the post's creation time.
 
 Compaction writes the current rows, with their version columns, to a new
-location; reading that base plus any newer batches gives the same current
-rows as reading every version.
+location, and notes the last batch of each writer that went in.  Reading that
+base plus the later batches gives the same current rows as reading every
+version, and scans none of the batches that the base holds.
 """
 
 from collections.abc import Callable
@@ -92,24 +93,36 @@ def write_versions(versioned_posts: DataFrame, table_path: str, writer: str, bat
     return path
 
 
-def read_versions(spark: SparkSession, table_path: str, with_writer: bool = False) -> DataFrame:
-    """Every stored version; an empty table gives zero rows with the declared columns."""
+def read_versions(
+    spark: SparkSession, table_path: str, with_writer: bool = False, after: dict[str, int] | None = None
+) -> DataFrame:
+    """Every stored version; an empty table gives zero rows with the declared columns.
+
+    `after` names the last batch to leave out for each writer; their folders aren't scanned.
+    """
     try:
-        rows = (
-            spark.read.schema(_TABLE_SCHEMA)
-            .option("basePath", table_path)
-            .parquet(table_path)
-        )
-    except AnalysisException:
+        rows = spark.read.schema(_TABLE_SCHEMA).option("basePath", table_path).parquet(table_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         rows = spark.createDataFrame([], _TABLE_SCHEMA)
-    return rows.select(*VERSIONED_POST_SCHEMA.fieldNames(), *(["writer"] if with_writer else []))
+    for writer, batch in (after or {}).items():
+        rows = rows.where((F.col("writer") != writer) | (F.col("batch") > batch))
+    return rows.select(*VERSIONED_POST_SCHEMA.fieldNames(), *(["writer", "batch"] if with_writer else []))
 
 
 def read_base(spark: SparkSession, base_path: str | None) -> DataFrame:
     """A compacted base: current rows with their version columns."""
     if base_path is None:
         return spark.createDataFrame([], VERSIONED_POST_SCHEMA)
-    return spark.read.schema(VERSIONED_POST_SCHEMA).parquet(base_path)
+    return spark.read.schema(VERSIONED_POST_SCHEMA).parquet(f"{base_path}/posts")
+
+
+def batches_in_base(spark: SparkSession, base_path: str | None) -> dict[str, int]:
+    """The last batch of each writer that a base holds; a handful of rows."""
+    if base_path is None:
+        return {}
+    return dict(spark.read.schema("writer string, batch bigint").parquet(f"{base_path}/batches").collect())
 
 
 def scan_posts(
@@ -120,7 +133,8 @@ def scan_posts(
     Filters that a caller adds apply after the latest version is chosen, so an
     older version never reappears.
     """
-    versions = read_base(spark, base_path).unionByName(read_versions(spark, table_path))
+    newer = read_versions(spark, table_path, after=batches_in_base(spark, base_path))
+    versions = read_base(spark, base_path).unionByName(newer)
     current = latest_versions(versions)
     columns = schemas.POST_COLUMNS + (schemas.VERSION_COLUMNS if with_version_columns else [])
     return current.select(*columns)
@@ -129,9 +143,17 @@ def scan_posts(
 def compact(spark: SparkSession, table_path: str, target_path: str, base_path: str | None = None) -> str:
     """Write the current rows with their version columns to a new location.
 
-    The old versions are left untouched; readers switch to `target_path` only
-    after this call returns, that is after Spark has committed the write.
+    The old versions are left untouched, and batches written meanwhile stay out.  Readers
+    switch to `target_path` only after this call returns, that is after Spark has committed
+    both writes.
     """
-    current = scan_posts(spark, table_path, base_path, with_version_columns=True)
-    current.write.mode("errorifexists").parquet(target_path)
+    before = batches_in_base(spark, base_path)
+    newer = read_versions(spark, table_path, with_writer=True, after=before)
+    held = before | dict(newer.groupBy("writer").agg(F.max("batch")).collect())
+    included = F.lit(False)
+    for writer, batch in held.items():
+        included = included | ((F.col("writer") == writer) & (F.col("batch") <= batch))
+    rows = read_base(spark, base_path).unionByName(newer.where(included).drop("writer", "batch"))
+    latest_versions(rows).write.mode("errorifexists").parquet(f"{target_path}/posts")
+    spark.createDataFrame(list(held.items()), "writer string, batch bigint").write.parquet(f"{target_path}/batches")
     return target_path
