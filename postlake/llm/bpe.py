@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.tokenizer_files import load_tokenizer, tokenizer_json
-from postlake.llm.words import read_table
+from postlake.llm.words import frugal, read_table
 
 PIECE_CHARS = 1 << 16
 _CODES = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
@@ -285,6 +285,7 @@ def encoded(text: Column, tokenizer_path: str) -> Column:
     """Token count, digest of the ids and digest of the text decoded from them."""
 
     @F.arrow_udf(_CODES)
+    @frugal
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = Encoder(tokenizer_path), Decoder(tokenizer_path)
         for texts in batches:
@@ -330,6 +331,7 @@ def token_ids(text: Column, tokenizer_path: str) -> Column:
     """
 
     @F.arrow_udf("struct<token_ids:array<int>,restored:boolean>")
+    @frugal
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = Encoder(tokenizer_path), Decoder(tokenizer_path)
         for texts in batches:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.words import ALPHANUMERIC, chunks, read_table
+from postlake.llm.words import ALPHANUMERIC, chunks, frugal, read_table
 
 PHRASE_WORDS = 10
 #: One in so many positions of the suffix array is kept.
@@ -231,7 +231,7 @@ def _search(text: Column, earlier: Column, phrases) -> Column:
             columns = [pa.array(n, pa.int64()), pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
             yield pa.StructArray.from_arrays(columns, ["n_words", "spans", "items"])
 
-    return F.arrow_udf(search, _HITS)(text, earlier)
+    return F.arrow_udf(frugal(search), _HITS)(text, earlier)
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", into: str = "hits") -> DataFrame:
@@ -271,7 +271,7 @@ def without_spans(text: Column, spans: Column) -> Column:
                     out[i] = b"".join([*kept, data[at:]]).decode()
             yield pa.array(out, pa.string())
 
-    return F.arrow_udf(cut, "string")(text, spans)
+    return F.arrow_udf(frugal(cut), "string")(text, spans)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from postlake.llm.words import BLANK_SEPARATED, chunks, read_table, window_hashes, written
+from postlake.llm.words import BLANK_SEPARATED, chunks, frugal, read_table, window_hashes, written
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -87,7 +87,7 @@ def tree_labels(text: Column) -> Column:
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(_labels, batches)
 
-    return F.arrow_udf(label, "array<binary>")(text)
+    return F.arrow_udf(frugal(label), "array<binary>")(text)
 
 
 def connected(edges: DataFrame, name: str) -> DataFrame:
@@ -161,14 +161,13 @@ def _verified(candidates: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
         present = np.unpackbits(np.frombuffer(kept.value, np.uint8), bitorder="little")
         for batch in batches:
             batch = batch.filter(pa.array(present[batch.column(0).to_numpy()] == 1))
-            rows = []
             for chunk in chunks(batch.column(2)):
                 hashes, document = _shingles(chunk)
                 cuts = np.searchsorted(document, np.arange(chunk.count + 1))
-                rows += [np.unique(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.binary())], ["node", "shingles"])
+                rows = [np.unique(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(chunk.first, chunk.count), pa.array(rows, pa.binary())], ["node", "shingles"])
 
-    sets = texts.select(_filter_bit(F.col("node")), "node", "text").mapInArrow(shingle, "node binary, shingles binary")
+    sets = texts.select(_filter_bit(F.col("node")), "node", "text").mapInArrow(frugal(shingle), "node binary, shingles binary")
     sets = sets.groupBy("node").agg(F.any_value("shingles").alias("shingles"))  # one for all copies
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     pairs = blocks.join(sets, "node").select("root", "node", "copies", "block", "shingles", other.alias("other"))
@@ -191,7 +190,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
         yield _link_batch(links)
 
     group = ["root", "low", "high"]
-    return pairs.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, _LINKS)
+    return pairs.repartition(*group).sortWithinPartitions(*group).mapInArrow(frugal(compare), _LINKS)
 
 
 def _link_batch(links: list[tuple]) -> pa.RecordBatch:

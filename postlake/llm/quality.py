@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.words import BLANK_SEPARATED, LINES, chunks, read_table, window_hashes, written
+from postlake.llm.words import BLANK_SEPARATED, LINES, chunks, frugal, read_table, window_hashes, written
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -73,7 +73,7 @@ def text_counts(text: Column) -> Column:
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(_measure, batches)
 
-    return F.arrow_udf(measure, _COUNTS)(text)
+    return F.arrow_udf(frugal(measure), _COUNTS)(text)
 
 
 def host_rates(documents: DataFrame, host: str, failed: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlake.llm.bpe import byte_characters, split_special
 from postlake.llm.tokenizer_files import load_tokenizer, tokenizer_file
-from postlake.llm.words import read_table
+from postlake.llm.words import frugal, read_table
 
 MAX_TOKENS = 512
 #: Entries of the broadcast table: the most frequent words of the corpus.
@@ -52,7 +52,7 @@ def frequent_words(texts: DataFrame, text: str) -> list[str]:
             {"word": pa.array([w for w, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())}
         )
 
-    summaries = texts.select(text).mapInArrow(summarise, "word string, n bigint")
+    summaries = texts.select(text).mapInArrow(frugal(summarise), "word string, n bigint")
     top = summaries.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     return [row["word"] for row in top.select("word").collect()]
 
@@ -132,6 +132,7 @@ def token_counts(texts: DataFrame, text: str, tokenizer_path: str) -> Column:
     shared = texts.sparkSession.sparkContext.broadcast({f: counter.length(f) for f in forms if not disputed_characters().search(f)})
 
     @F.arrow_udf("bigint")
+    @frugal
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = TokenCounter(tokenizer_path, shared.value)
         for batch in batches:

@@ -14,13 +14,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@functools.cache
 def tokenizer_json(path: str) -> dict:
     with open(path, encoding="utf-8") as file:
         return json.load(file)
 
 
-@functools.cache
+@functools.lru_cache(1)
 def load_tokenizer(path: str):
     """The library's tokenizer for a file, without truncation and padding."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm.words import rarest_window, read_table
+from postlake.llm.words import frugal, rarest_window, read_table
 
 #: Labelled documents of each class that the model is fitted on, at most.
 DOCUMENTS_PER_CLASS = 3000
@@ -35,8 +35,9 @@ MAX_TERMS = 2000
 CONTEXT_CHARS = 48
 #: Lengths of the word windows by which near copies in the training sample are recognised.
 SKETCH_WORDS = (4, 5)
-#: Words of a worker's memory of harmless words, which starts anew when full.
-KNOWN_WORDS = 1 << 19
+#: Words of a worker's memory of harmless words, which starts anew when full, and the length of the longest.
+KNOWN_WORDS = 1 << 18
+KNOWN_CHARS = 32
 
 _WORD = re.compile(r"[^\W\d_]+")
 _REPORTING = re.compile(r"\b(said|says|called|calls|wrote|writes|quoted?|the (?:word|term|insult|slur))\b")
@@ -131,7 +132,7 @@ class Reader:
             kind = self.automaton.match(word)
             if kind:
                 found[word] = kind
-            else:
+            elif len(word) <= KNOWN_CHARS:
                 self.harmless.add(word)
         if len(self.harmless) > KNOWN_WORDS:
             self.harmless.clear()
@@ -182,7 +183,7 @@ def learn_terms(sample: DataFrame) -> tuple[str, ...]:
     n_clean, n_toxic = totals.get(0, 0), totals.get(1, 0)
     if not n_clean or not n_toxic:
         return ()
-    counts = sample.select("text", "toxic").mapInArrow(count, "term string, clean bigint, toxic bigint")
+    counts = sample.select("text", "toxic").mapInArrow(frugal(count), "term string, clean bigint, toxic bigint")
     counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     share = n_toxic / (n_clean + n_toxic)
     both = F.col("clean") + F.col("toxic")
@@ -255,10 +256,10 @@ def _sketch(text: Column, size: int) -> Column:
         for texts in batches:
             yield rarest_window(texts, size)
 
-    return F.arrow_udf(sketch, "bigint")(text)
+    return F.arrow_udf(frugal(sketch), "bigint")(text)
 
 
-@functools.lru_cache(4)
+@functools.lru_cache(1)  # a worker outlives the model that it has read with
 def _reader(terms: tuple[str, ...]) -> Reader:
     return Reader(terms)
 
@@ -270,7 +271,7 @@ def hit_counts(text: Column, terms: tuple[str, ...]) -> Column:
         for texts in batches:
             yield pa.array([list(_reader(terms).hits(t.as_py() or "")) for t in texts], pa.list_(pa.int32()))
 
-    return F.arrow_udf(count, "array<int>")(text)
+    return F.arrow_udf(frugal(count), "array<int>")(text)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -283,7 +284,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
             columns = [pa.array(scores, pa.float64()), *(pa.array([h[i] for h in hits], pa.int32()) for i in range(3))]
             yield pa.StructArray.from_arrays(columns, ["score", "exact", "misspelled", "quoted"])
 
-    return F.arrow_udf(judge, _SCORE)(text)
+    return F.arrow_udf(frugal(judge), _SCORE)(text)
 
 
 def held_out(key: Column) -> Column:

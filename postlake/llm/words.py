@@ -6,7 +6,8 @@ time, so no Python object is made per word.  Work proceeds in chunks of whole do
 of about `CHUNK_BYTES`; only a longer document makes a longer chunk.
 """
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ from postlake.session import new_work_dir
 from postlake.sources.tables import table_path
 
 CHUNK_BYTES = 1 << 18
+#: Bytes of text that Spark hands to a worker at once; only a longer text makes more.
+BATCH_BYTES = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -26,7 +29,14 @@ _BYTE_VALUES = np.random.default_rng(20260301).integers(1, 1 << 63, 256, dtype=n
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, read by Spark, so any path that Spark understands will do."""
+    """One input table, read by Spark, so any path that Spark understands will do.
+
+    Spark's own limit on what a worker gets at once counts rows, however long their texts.
+    Unless the session has set a limit in bytes, it gets one here.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(BATCH_BYTES))
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -41,6 +51,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def frugal(read: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task's function over Arrow batches, made to give back the memory that each batch took.
+
+    Workers are kept for later tasks, and Arrow would keep the memory of the largest batch.
+    """
+
+    @functools.wraps(read)
+    def run(batches: Iterator) -> Iterator:
+        pool = pa.default_memory_pool()
+        for found in read(batches):
+            yield found
+            del found
+            pool.release_unused()
+        pool.release_unused()
+
+    return run
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word."""
     values = (values ^ (values >> np.uint64(32))) * _MIX
@@ -74,17 +102,20 @@ LINES = Alphabet.of(b"\n")
 ALPHANUMERIC = Alphabet.of(bytes(c for c in range(128) if not chr(c).isalnum()), fold_case=True)
 
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+def _powers(base: np.uint64, size: int) -> np.ndarray:
+    table = np.full(size, base, np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
+
+
+@functools.cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, 2 * CHUNK_BYTES), _powers(_BASE_INVERSE, 2 * CHUNK_BYTES)
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) <= n:
-        size = max(n + 1, 2 * CHUNK_BYTES)
-        for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[i] = np.multiply.accumulate(table)
-    return _powers
+def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse; those for a longer document aren't kept."""
+    return _usual_powers() if n < 2 * CHUNK_BYTES else (_powers(_BASE, n + 1), _powers(_BASE_INVERSE, n + 1))
 
 
 @dataclass
