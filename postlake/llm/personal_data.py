@@ -2,9 +2,10 @@
 
 E-mail addresses, IP addresses, card and phone numbers have a form of their own.  Those
 found seed a search for identifiers without one, such as customer numbers: the words
-around the seeds are patterns, a pattern is trusted as far as it surrounds identifiers
-already trusted, and what a trusted pattern surrounds becomes an identifier in turn.
-Spark scores this graph of patterns and identifiers round by round.
+around the seeds are patterns, a pattern is trusted if it surrounds more identifiers
+already trusted than ordinary words and numbers, and what a trusted pattern surrounds
+becomes an identifier in turn.  Identifiers not yet known count neither for a pattern nor
+against it.  Spark scores this graph of patterns and identifiers round by round.
 
 All of it is Spark SQL; positions are code points, from 0, the end not included.
 """
@@ -29,9 +30,13 @@ KINDS = [*FORMS, IDENTIFIER]
 _MENTION = r"(?:(?<!\S)|\G)[^\s0-9@]*+[0-9@](?:\S*[\p{L}\p{N}])?"
 ROUNDS = 3
 #: Score from which patterns and identifiers are trusted.
-TRUSTED = 0.9
+TRUSTED = 0.5
+#: Ordinary words that every pattern is taken to surround besides those seen, so that one seed alone proves nothing.
+UNSEEN_WORDS = 2
 #: Digits that a learned identifier has at least.
 MIN_DIGITS = 4
+#: Years, dates, times and amounts, which speak against a pattern like words do.
+_ORDINARY_NUMBER = r"^\W*(?:(?:1[5-9]|20)[0-9]{2}s?|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4}|[0-9]{1,2}(?::[0-9]{2}){1,2}|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]+[.,][0-9]{1,2})$"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 _CONTEXT_CHARS = 64
 
@@ -70,7 +75,7 @@ def _may_hold_data(text: Column) -> Column:
 
 
 def known_forms(documents: DataFrame, text: str, into: str = "spans") -> DataFrame:
-    """`documents` with the spans (start, rank of the kind, end) of all known forms, sorted."""
+    """`documents` with the spans (start, rank of the kind, end, hash of the value) of all known forms, sorted."""
     out = documents
     for kind, pattern in FORMS.items():
         out = out.withColumn(f"_found_{kind}", F.struct(*(c.alias(n) for c, n in zip(_matches(F.col(text), pattern), ("found", "gaps"), strict=True))))
@@ -78,7 +83,7 @@ def known_forms(documents: DataFrame, text: str, into: str = "spans") -> DataFra
     def valid_spans(rank: int, kind: str) -> Column:
         placed = _placed(F.col(f"_found_{kind}.found"), F.col(f"_found_{kind}.gaps"))
         valid = F.filter(placed, lambda s: _is_valid(kind, s["value"]))
-        return F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end")))
+        return F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("value")))
 
     lists = [valid_spans(rank, kind) for rank, kind in enumerate(FORMS)]
     return out.withColumn(into, F.sort_array(F.concat(*lists))).drop(*(f"_found_{kind}" for kind in FORMS))
@@ -103,34 +108,71 @@ def _mentions(text: Column) -> Column:
     return F.transform(placed, with_context)
 
 
-def learned_identifiers(scanned: DataFrame) -> DataFrame:
+def _pattern(side: str, words: Column) -> Column:
+    """Names the two words before ("<") or after (">") a place."""
+    return F.xxhash64(F.lit(side), F.get(words, F.lit(0)), F.get(words, F.lit(1)))
+
+
+def _ordinary_words(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How many distinct words without digits each of the `patterns` surrounds: (pattern, n_words)."""
+    split = texts.select(F.split(F.lower("_text"), r"\s+").alias("w")).where(F.size("w") > 2)
+    places = split.select("w", F.explode(F.sequence(F.lit(0), F.size("w") - 3)).alias("i"))
+    first, second, third = (F.get("w", F.col("i") + k) for k in range(3))
+    sides = F.array(
+        F.struct(F.xxhash64(F.lit("<"), first, second).alias("pattern"), third.alias("word")),
+        F.struct(F.xxhash64(F.lit(">"), second, third).alias("pattern"), first.alias("word")),
+    )
+    found = places.select(F.explode(sides).alias("s")).select("s.*").join(patterns, "pattern")
+    # Judged after the join, which few words pass.
+    word = F.when(~F.col("word").rlike("[0-9@]") & (F.col("word") != ""), F.xxhash64("word"))
+    return found.select("pattern", word.alias("word")).distinct().groupBy("pattern").agg(F.count("word").alias("n_words"))
+
+
+def learned_identifiers(scanned: DataFrame, texts: DataFrame) -> DataFrame:
     """Identifiers without a known form: (row_key, start, end).
 
-    `scanned` has a row_key, the known `spans` and the `mentions` of each text.  An
-    identifier's score is that of its best pattern; a pattern's is the mean over the
-    distinct identifiers it surrounds, two unknown ones added so that rare patterns
-    don't count as certain.
+    `scanned` has a row_key, the known `spans` and the `mentions` of each text; `texts` has
+    every `_text`.  An identifier's score is that of its best pattern; a pattern's is the
+    share of trusted identifiers among these and the ordinary words and numbers that it
+    surrounds, each counted once.
     """
-    mentions = scanned.select("row_key", "spans", F.explode("mentions").alias("m")).select(
+    overlapping = F.filter("spans", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start")))
+    mentions = scanned.select("row_key", "spans", F.explode("mentions").alias("m")).select("row_key", "m", F.get(overlapping, F.lit(0))["value"].alias("form"))
+    likely = F.length(F.regexp_replace("m.value", "[^0-9]", "")) >= MIN_DIGITS
+    mentions = mentions.select(
         "row_key",
         "m.start",
         "m.end",
-        F.xxhash64("m.value").alias("identifier"),
-        F.exists("spans", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start"))).alias("known"),
-        (F.length(F.regexp_replace("m.value", "[^0-9]", "")) >= MIN_DIGITS).alias("likely"),
-        F.explode(F.array(F.concat(F.lit("< "), "m.before"), F.concat(F.lit("> "), "m.after"))).alias("pattern"),
+        # A number written with blanks is several words but one identifier.
+        F.coalesce("form", F.xxhash64("m.value")).alias("identifier"),
+        F.col("form").isNotNull().alias("known"),
+        likely.alias("likely"),
+        (F.col("form").isNull() & (~likely | F.col("m.value").rlike(_ORDINARY_NUMBER))).alias("ordinary"),
+        F.explode(F.array(*(F.when(F.col(f"m.{side}") != "", _pattern(sign, F.split(f"m.{side}", r"\s+"))) for sign, side in (("<", "before"), (">", "after"))))).alias("pattern"),
     )
-    mentions = written(mentions.where(F.length("pattern") > 2), "identifier-mentions")
-    edges = mentions.groupBy("pattern", "identifier").agg(F.max("known").cast("double").alias("score"))
+    mentions = written(mentions.where(F.col("pattern").isNotNull()), "identifier-mentions")
+    edges = mentions.groupBy("pattern", "identifier").agg(F.max("known").alias("known"), F.max("likely").alias("likely"), F.min("ordinary").alias("ordinary"))
+    # Only patterns that could be trusted and have something to teach.
+    useful = edges.groupBy("pattern").agg(F.count_if(~F.col("ordinary")).alias("n"), F.count_if("ordinary").alias("n_numbers"), F.max(~F.col("known") & F.col("likely")).alias("teaches"))
+    useful = written(useful.where(F.col("teaches") & (_trust(F.col("n"), F.col("n_numbers")) >= TRUSTED)).select("pattern", "n_numbers"), "identifier-patterns")
+    against = useful.join(_ordinary_words(texts, useful.select("pattern")), "pattern", "left")
+    against = written(against.select("pattern", (F.col("n_numbers") + F.coalesce("n_words", F.lit(0))).alias("n_ordinary")), "identifier-patterns")
+    edges = edges.join(against, "pattern").select("pattern", "n_ordinary", "identifier", "ordinary", F.col("known").cast("double").alias("score"))
     for _ in range(ROUNDS):
         edges = written(edges, "identifier-scores")
-        patterns = edges.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 2)).alias("trust"))
-        scores = edges.join(patterns, "pattern").groupBy("identifier").agg(F.max(F.when(F.col("score") == 1, 1.0).otherwise(F.when(F.col("trust") >= TRUSTED, F.col("trust")).otherwise(0.0))).alias("score"))
-        edges = edges.select("pattern", "identifier").join(scores, "identifier")
+        patterns = edges.groupBy("pattern", "n_ordinary").agg(F.sum(F.when(F.col("ordinary"), 0.0).otherwise(F.col("score"))).alias("n"))
+        patterns = patterns.select("pattern", _trust(F.col("n"), F.col("n_ordinary")).alias("trust"))
+        best = F.max(F.when(F.col("score") == 1, 1.0).when(F.col("trust") >= TRUSTED, F.col("trust")).otherwise(0.0))
+        scores = edges.join(patterns, "pattern").groupBy("identifier").agg(best.alias("score"))
+        edges = edges.drop("score").join(scores, "identifier")
     trusted = patterns.where(F.col("trust") >= TRUSTED).select("pattern")
     return mentions.where(~F.col("known") & F.col("likely")).join(trusted, "pattern", "left_semi").select("row_key", "start", "end").distinct()
 
 
+def _trust(n_identifiers: Column, n_ordinary: Column) -> Column:
+    return n_identifiers / (n_identifiers + n_ordinary + UNSEEN_WORDS)
+
+
 def personal_data(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row: the key, a `row_key` of key and text, known `spans` and all of them, `all_spans`.
 
@@ -141,8 +183,9 @@ def personal_data(documents: DataFrame, text: str = "text", key: str = "doc_id")
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int>>")
     holding = known_forms(texts.where(_may_hold_data(F.col("_text"))), "_text").withColumn("mentions", _mentions(F.col("_text"))).drop("_text")
     scanned = written(holding, "personal-data")
-    more = learned_identifiers(scanned).groupBy("row_key").agg(F.collect_list(F.struct("start", F.lit(len(FORMS)).alias("rank"), "end")).alias("more"))
-    found = scanned.drop("mentions").join(more, "row_key", "left")
+    more = learned_identifiers(scanned, texts).groupBy("row_key").agg(F.collect_list(F.struct("start", F.lit(len(FORMS)).alias("rank"), "end")).alias("more"))
+    spans = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
+    found = scanned.drop("mentions").withColumn("spans", spans).join(more, "row_key", "left")
     found = found.withColumn("all_spans", F.sort_array(F.concat("spans", F.coalesce("more", nothing)))).drop("more")
     others = texts.where(~_may_hold_data(F.col("_text"))).drop("_text").withColumns({"spans": nothing, "all_spans": nothing})
     return found.unionByName(others)

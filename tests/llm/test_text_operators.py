@@ -138,6 +138,15 @@ def test_identifiers_are_learned_from_the_words_around_known_ones(spark, documen
     assert all(clean[i] == "please write to [EMAIL] for more details" for i in range(60))
 
 
+def test_new_identifiers_dont_speak_against_their_context(spark, documents):
+    # Made-up numbers: as many new ones as known ones, and a context that ordinary words share.
+    texts = [f"your contact +49 30 123456{i} was saved today" for i in range(4)] + [f"your contact KD-4821{i} was saved today" for i in range(4)]
+    texts += [f"all of the +49 30 765432{i} and so on" for i in range(4)] + [f"all of the {w} and so on" for w in ("birds", "trees", "stones", "77120")]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(spark.createDataFrame(*documents(texts))).collect()}
+    assert [clean[i] for i in range(8)] == ["your contact [PHONE] was saved today"] * 4 + ["your contact [IDENTIFIER] was saved today"] * 4
+    assert [clean[i] for i in range(12, 16)] == texts[12:]
+
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
