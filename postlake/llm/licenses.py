@@ -1,6 +1,7 @@
-"""License notices in whole texts, found by their wording.
+"""License notices in whole texts, found by the license's name or by their wording.
 
-Texts are read in overlapping windows of words.  Each window's MinHash values, one to a
+A name such as "MIT License" is looked for as it stands, whatever leads up to it.  Longer
+wordings may differ a little: texts are read in overlapping windows of words.  Each window's MinHash values, one to a
 band, are looked up among those of the license notices; so many bands make it all but
 certain that a window which holds a notice meets it in one.  What is retrieved is then
 verified exactly: the share of the notice's five-word shingles that the window contains.
@@ -14,33 +15,77 @@ from postlake.llm.words import read_table
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-#: Bands of one MinHash value each.  A window has at most three times a notice's shingles,
-#: so the two share a band with probability 1 - (1 - 0.8 / 3) ** 32 > 0.9999.
+#: Bands of one MinHash value each.
 N_BANDS = 32
 
-#: Notices by which texts and source files state their license.
+#: Wordings by which texts and source files state their license without naming it.
 NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    ],
+    "Apache-2.0": ["you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "You should have received a copy of the GNU General Public License along with this program",
-    ],
-    "MIT": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "GPL-3.0": ["You should have received a copy of the GNU General Public License along with this program"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice"],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+}
+#: Licenses that share a wording with the one it stands for; if one of them is named, it is meant.
+SAME_WORDING = {"BSD-3-Clause": ["BSD-2-Clause"], "GPL-3.0": ["GPL-2.0"]}
+
+
+def _creative_commons(*terms: str) -> str:
+    return rf"(?:creative commons attribution|cc by|creativecommons org licenses by){''.join(f' {t}' for t in terms)} v?4 0"
+
+
+def _gnu(kind: str, short: str, version: str) -> str:
+    full = f"gnu {kind}general public license"
+    return rf"{full}(?: {short})?(?: as published by the free software foundation(?: either)?)?(?: version)? v?{version}|version {version} of the {full}|{short}(?: version)? v?{version}|{short}v{version}"
+
+
+_NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv(?:ative)?s)"
+#: Names that tell a license by themselves, as patterns of lower-cased words with one blank between them.
+NAMES = {
+    "AGPL-3.0": _gnu("affero ", "agpl", "3"),
+    "Apache-2.0": r"apache(?: software)? license(?: version)? v?2",
+    "BSD-2-Clause": r"materials provided with the distribution this software is provided by",
+    "BSD-3-Clause": r"neither the name of (?:[^ ]+ ){1,12}nor the names of",
+    "CC-BY-4.0": _creative_commons(),
+    "CC-BY-NC-4.0": _creative_commons(_NC),
+    "CC-BY-NC-ND-4.0": _creative_commons(_NC, _ND),
+    "CC-BY-NC-SA-4.0": _creative_commons(_NC, _SA),
+    "CC-BY-ND-4.0": _creative_commons(_ND),
+    "CC-BY-SA-4.0": _creative_commons(_SA),
+    "CC0-1.0": r"cc0|creative commons zero|creativecommons org publicdomain zero",
+    "GPL-2.0": _gnu("", "gpl", "2"),
+    "GPL-3.0": _gnu("", "gpl", "3"),
+    "LGPL-2.1": _gnu("lesser ", "lgpl", "2 1"),
+    "LGPL-3.0": _gnu("lesser ", "lgpl", "3"),
+    "MPL-2.0": r"mozilla public license(?: mpl)?(?: version| v)? v?2",
+    "Unlicense": r"this is free and unencumbered software released into the public domain|the unlicense",
 }
+#: Names that mean something else unless a word such as "license" stands beside them.
+SHORT_NAMES = {
+    "Apache-2.0": r"apache v?2(?: 0)?",
+    "BSD-2-Clause": r"bsd (?:2|two)(?: clause)?|(?:2|two) clause bsd|simplified bsd",
+    "BSD-3-Clause": r"bsd (?:3|three)(?: clause)?|(?:3|three) clause bsd|(?:new|modified|revised) bsd",
+    "ISC": "isc",
+    "MIT": "mit|expat",
+    "MPL-2.0": r"mpl v?2(?: 0)?",
+    "Unlicense": "unlicense",
+}
+_LICENSED = r"(?:licensed?(?: identifier| is| under)?|(?:released|distributed|available|published|provided) under)(?: the| an?)?"
+#: What every text with a name holds.
+_MAY_NAME = r"licen[cs]e|gpl|\bcc0|\bcc[^\p{L}\p{N}]+by\b|creative[^\p{L}\p{N}]+commons|creativecommons|(?:released|distributed|available|published|provided)[^\p{L}\p{N}]+(?:under|by)\b|unencumbered|nor[^\p{L}\p{N}]+the[^\p{L}\p{N}]+names"
+
+
+def named_licenses(found: Column) -> Column:
+    """The licenses that a list of words names."""
+    text = F.concat(F.lit(" "), F.replace(F.array_join(found, " "), F.lit("licence"), F.lit("license")), F.lit(" "))
+    tests = []
+    for name in sorted(NAMES.keys() | SHORT_NAMES.keys()):
+        short = SHORT_NAMES.get(name)
+        ways = [NAMES.get(name), short and f"{_LICENSED} (?:{short})|(?:{short}) licensed?"]
+        tests.append(F.when(text.rlike(f" (?:{'|'.join(filter(None, ways))}) "), F.lit(name)))
+    return F.array_compact(F.array(*tests))
 
 
 def words(text: Column) -> Column:
@@ -54,13 +99,13 @@ def shingles(found: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(found, i, SHINGLE_WORDS))))
 
 
-def bands(found: Column) -> Column:
+def bands(found: Column, n_bands: int) -> Column:
     """One MinHash value of a shingle set for each band."""
 
     def band(k: int) -> Column:
         return F.struct(F.lit(k).alias("band"), F.array_min(F.transform(found, lambda s: F.xxhash64(s, F.lit(k)))).alias("least"))
 
-    return F.array(*map(band, range(N_BANDS)))
+    return F.array(*map(band, range(n_bands)))
 
 
 def overlapping_windows(found: Column, size: int) -> Column:
@@ -103,9 +148,10 @@ def _telling_words(spark: SparkSession, notices: dict[str, list[str]]) -> list[s
 def find_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id", notices: dict[str, list[str]] | None = None) -> DataFrame:
     """Per key with a notice: the licenses found, sorted, and the best containment of each.
 
-    Null and empty texts hold no notice.  Rows with equal keys are taken together.
+    Null and empty texts hold no notice.  Rows with equal keys are taken together.  Names
+    are looked for unless other `notices` are given.
     """
-    spark, notices = documents.sparkSession, notices or NOTICES
+    by_name, spark, notices = notices is None, documents.sparkSession, notices or NOTICES
     lowered = F.lower(F.col(text))
     possible = F.lit(False)
     telling = _telling_words(spark, notices)
@@ -117,25 +163,32 @@ def find_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id",
     sizes = sorted({1 << (n - 1).bit_length() for n in longest})
     texts = documents.where(possible).select(F.col(key).alias("_key"), words(F.col(text)).alias("_words"))
     found = None
+    if by_name:
+        naming = documents.where(lowered.rlike(_MAY_NAME)).select(F.col(key).alias("_key"), F.explode(named_licenses(words(F.col(text)))).alias("license"))
+        found = naming.select("_key", "license", F.lit(1.0).alias("containment"), F.array().cast("array<bigint>").alias("notice_shingles"), F.lit(True).alias("named"))
     for size in sizes:
         own = table.where((F.size("notice_words") <= size) & (F.size("notice_words") > size // 2))
+        n_bands = N_BANDS
         windows = texts.select("_key", F.explode(overlapping_windows(F.col("_words"), size)).alias("window"))
         if "" not in telling:
             windows = windows.where(F.arrays_overlap("window", F.array(*map(F.lit, telling))))
         windows = windows.select("_key", shingles(F.col("window")).alias("shingles")).where(F.size("shingles") > 0)
-        keyed = windows.select("_key", "shingles", F.explode(bands(F.col("shingles"))).alias("b")).select("_key", "shingles", "b.*")
-        wanted = own.select("license", "notice_shingles", F.explode(bands(F.col("notice_shingles"))).alias("b")).select("license", "notice_shingles", "b.*")
+        keyed = windows.select("_key", "shingles", F.explode(bands(F.col("shingles"), n_bands)).alias("b")).select("_key", "shingles", "b.*")
+        wanted = own.select("license", "notice_shingles", F.explode(bands(F.col("notice_shingles"), n_bands)).alias("b")).select("license", "notice_shingles", "b.*")
         matched = keyed.join(F.broadcast(wanted), ["band", "least"])  # as many rows as notices have bands
         share = F.size(F.array_intersect("shingles", "notice_shingles")) / F.size("notice_shingles")
-        matched = matched.select("_key", "license", share.alias("containment"), "notice_shingles").where(F.col("containment") >= MIN_CONTAINMENT)
+        matched = matched.select("_key", "license", share.alias("containment"), "notice_shingles", F.lit(False).alias("named")).where(F.col("containment") >= MIN_CONTAINMENT)
         found = matched if found is None else found.unionByName(matched)
-    best = found.groupBy("_key", "license").agg(F.max(F.struct("containment", "notice_shingles")).alias("best")).select("_key", "license", "best.*")
-    licenses = best.groupBy(F.col("_key").alias(key)).agg(F.sort_array(F.collect_list(F.struct("license", "containment", "notice_shingles"))).alias("all"))
+    best = found.groupBy("_key", "license").agg(F.max(F.struct("named", "containment", "notice_shingles")).alias("best")).select("_key", "license", "best.*")
+    licenses = best.groupBy(F.col("_key").alias(key)).agg(F.sort_array(F.collect_list(F.struct("license", "containment", "notice_shingles", "named"))).alias("all"))
 
     def is_better(one: Column, other: Column) -> Column:
         """Whether the other notice has much the same wording and fits the text better."""
         alike = F.size(F.array_intersect(one["notice_shingles"], other["notice_shingles"])) * 2 >= F.size(one["notice_shingles"])
-        return alike & (other["containment"] > one["containment"])
+        meant = F.lit(False)
+        for name, others in SAME_WORDING.items():
+            meant = meant | ((one["license"] == name) & ~one["named"] & other["named"] & other["license"].isin(others))
+        return meant | (~one["named"] & ~other["named"] & alike & (other["containment"] > one["containment"]))
 
     clear = F.filter("all", lambda one: ~F.exists("all", lambda other: is_better(one, other)))
     return licenses.select(key, F.transform(clear, lambda x: F.struct(x["license"].alias("license"), x["containment"].alias("containment"))).alias("licenses"))
