@@ -8,6 +8,8 @@ verified exactly: the share of the notice's five-word shingles that the window c
 Everything is a Spark SQL expression.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from postlake.llm.words import read_table
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
-#: Bands of one MinHash value each.
-N_BANDS = 32
+#: How often a window that holds a notice may share no band with it.
+MAX_MISSES = 1e-4
 
 #: Wordings by which texts and source files state their license without naming it.
 NOTICES = {
@@ -99,6 +101,13 @@ def shingles(found: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(found, i, SHINGLE_WORDS))))
 
 
+def bands_needed(size: int, n_words: int) -> int:
+    """Bands by which a window for notices of up to `size` words meets one of `n_words` often enough."""
+    notice, window = max(1, n_words - SHINGLE_WORDS + 1), size + max(1, size // 2) - SHINGLE_WORDS + 1
+    shared = MIN_CONTAINMENT * notice
+    return math.ceil(math.log(MAX_MISSES) / math.log(1 - min(0.99, shared / (window + notice - shared))))
+
+
 def bands(found: Column, n_bands: int) -> Column:
     """One MinHash value of a shingle set for each band."""
 
@@ -168,7 +177,7 @@ def find_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id",
         found = naming.select("_key", "license", F.lit(1.0).alias("containment"), F.array().cast("array<bigint>").alias("notice_shingles"), F.lit(True).alias("named"))
     for size in sizes:
         own = table.where((F.size("notice_words") <= size) & (F.size("notice_words") > size // 2))
-        n_bands = N_BANDS
+        n_bands = bands_needed(size, min(n for n in longest if size // 2 < n <= size))
         windows = texts.select("_key", F.explode(overlapping_windows(F.col("_words"), size)).alias("window"))
         if "" not in telling:
             windows = windows.where(F.arrays_overlap("window", F.array(*map(F.lit, telling))))
