@@ -3,6 +3,8 @@
 import bisect
 from collections import defaultdict
 
+import pytest
+
 from postlake.plans import language, near_duplicates, post_reports
 
 
@@ -32,6 +34,20 @@ def test_near_duplicate_groups(spark):
     assert {r["id"] for r in found} == {"1", "2", "3"} and len({r["group_id"] for r in found}) == 1
 
 
+@pytest.mark.parametrize("block", [2, 256])
+def test_similar_texts_are_linked_whatever_else_is_in_their_band(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    # One value a band, so that these made-up templates share bands with unlike texts.
+    monkeypatch.setattr(near_duplicates, "ROWS_PER_BAND", 1)
+    frame = "win a free holiday now, "
+    texts = [f"{frame}{c * 3}{''.join(chr(97 + (i * k + k) % 26) for k in range(40))}{end}" for i, c in enumerate("abcdefghijkl") for end in ("", "!")]
+    rows = [(f"{i:02}", t) for i, t in enumerate(texts)]
+    sets = {k: {t[i : i + 4] for i in range(len(t) - 3)} for k, t in rows}
+    near = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    found = near_duplicates.similar_texts(spark.createDataFrame(rows, "text_key string, norm string")).collect()
+    assert len(near) >= 12 and {tuple(sorted(r)) for r in found} == near
+
+
 def test_quantiles_and_distinct_counts_within_bounds(spark, test_data_dir, current_rows):
     import os
 
