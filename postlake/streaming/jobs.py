@@ -7,6 +7,8 @@ DataFrame.  Production deployments start the same queries on
 `read_kafka_messages` with a processing-time trigger.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +44,9 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_metrics(spark, paths)
 
 
-def _logged(spark: SparkSession, rows: DataFrame, out: str, key: list[str]) -> DataFrame:
+def _logged(spark: SparkSession, rows: DataFrame, out: str, key: list[str], then: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Run a stream into the log under `out` until caught up, and read the log."""
-    batch_log.start_log(rows, f"{out}/log", f"{out}/checkpoint", key).awaitTermination()
+    batch_log.start_log(rows, f"{out}/log", f"{out}/checkpoint", key, then=then).awaitTermination()
     return batch_log.read_log(spark, f"{out}/log", rows.schema, key)
 
 
@@ -94,13 +96,21 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post id once, at its earliest valid delivery: new-post notifications.
+def first_seen_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each post id once, at its earliest valid delivery; new ids are notified as they come in.
 
     The stream logs every valid delivery; which one came first is decided when the log is
-    read, so an earlier delivery in a later batch still counts.
+    read, so an earlier delivery in a later batch still counts.  Each batch also writes one
+    notification for every id that is new in it, under `notifications` in `out_dir`.  With an
+    `out_dir` used before, the stream resumes and notifies only ids not notified yet.
     """
+    out = (out_dir or new_work_dir(spark, "first_seen_posts")).rstrip("/")
+
+    def notify(deliveries: DataFrame, batch_id: int) -> None:
+        earliest = F.min(F.struct("timestamp", "partition", "offset", "author_id", "text")).alias("first")
+        batch_log.add_unseen(deliveries.groupBy("id").agg(earliest).select("id", "first.*"), batch_id, f"{out}/notifications", "id")
+
     valid = post_ops.valid_deliveries(_messages(spark, data_dir)).select(
         "id", "partition", "offset", "timestamp", "author_id", "text"
     )
-    return first_deliveries(_logged(spark, valid, new_work_dir(spark, "first_seen_posts"), post_ops.DELIVERY_KEY))
+    return first_deliveries(_logged(spark, valid, out, post_ops.DELIVERY_KEY, notify))

@@ -103,6 +103,22 @@ def test_hourly_trends_match_the_rule_in_any_order(spark, odd_dir, deliveries, n
     assert got == expected
 
 
+def test_each_new_post_is_notified_once_across_restarts_and_replays(spark, odd_dir, deliveries):
+    folder, out = tempfile.mkdtemp(prefix="notify-test-"), tempfile.mkdtemp(prefix="notified-test-")
+    messages = read_messages(spark, odd_dir)
+    for part in (F.col("offset") % 2 == 0, F.col("offset") % 2 == 1):
+        messages.where(part).write.mode("append").parquet(f"{folder}/post_messages.parquet")
+        jobs.first_seen_posts(spark, folder, out).count()
+    read = lambda: sorted(r["id"] for r in spark.read.parquet(f"{out}/notifications").collect())
+    assert read() == sorted({r["id"] for r in deliveries})
+    batches = {r["batch"] for r in spark.read.parquet(f"{out}/notifications").select("batch").distinct().collect()}
+    assert batches == {0, 1}
+    for batch_id in (0, 1):
+        again = spark.read.parquet(f"{out}/log/batch={batch_id}").groupBy("id").agg(F.min("timestamp").alias("timestamp"))
+        batch_log.add_unseen(again, batch_id, f"{out}/notifications", "id")
+    assert read() == sorted({r["id"] for r in deliveries})
+
+
 STREAMING_JOBS = [
     jobs.message_stream,
     jobs.stream_ingest,
