@@ -3,12 +3,13 @@
 The lexicon is learned from labelled documents: word beginnings that are far more common
 in toxic ones.  Whole texts are then read through one automaton, the product of the
 lexicon's trie with a Levenshtein automaton for one edit, so a misspelled term is found
-in the same pass as a correct one.  What surrounds a hit decides how it counts: a term
+in the same pass as a correct one, also if a digit or sign stands in it.  What surrounds a hit decides how it counts: a term
 between quotation marks, or after a verb of reporting, is being quoted.  A logistic
 regression turns the counts into a score.
 """
 
 import functools
+import itertools
 import math
 import re
 from collections import Counter
@@ -40,6 +41,8 @@ KNOWN_WORDS = 1 << 18
 KNOWN_CHARS = 32
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Runs of letters with single digits or signs between them.
+_CHAIN = re.compile(r"[^\W\d_]+(?:(?:[^\w\s]|[\d_])[^\W\d_]+)*")
 _REPORTING = re.compile(r"\b(said|says|called|calls|wrote|writes|quoted?|the (?:word|term|insult|slur))\b")
 _QUOTES = "\"“”„«»‘’"
 _SCORE = "struct<score:double,exact:int,misspelled:int,quoted:int>"
@@ -116,6 +119,14 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
+def _runs(chain: str) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Where the runs of letters of a chain lie, and each two neighbours with the sign between them."""
+    if chain.isalpha():
+        return [(0, len(chain))], []
+    runs = [m.span() for m in _WORD.finditer(chain)]
+    return runs, [(a, b) for (a, _), (_, b) in itertools.pairwise(runs)]
+
+
 class Reader:
     """Finds and judges the lexicon's terms in texts."""
 
@@ -126,9 +137,16 @@ class Reader:
     def hits(self, text: str) -> tuple[int, int, int, int]:
         """Exact, misspelled and quoted hits in a text, and its distinct words."""
         text = text.lower()
-        words = set(_WORD.findall(text))
+        words, joined = set(), set()
+        for chain in set(_CHAIN.findall(text)):
+            if chain.isalpha():
+                words.add(chain)
+            else:
+                runs, pairs = _runs(chain)
+                words.update(chain[a:b] for a, b in runs)
+                joined.update(chain[a:b] for a, b in pairs)
         found = {}
-        for word in words - self.harmless:
+        for word in (words | joined) - self.harmless:
             kind = self.automaton.match(word)
             if kind:
                 found[word] = kind
@@ -139,10 +157,16 @@ class Reader:
         if not found:
             return 0, 0, 0, len(words)
         counts = [0, 0, 0]
-        for hit in _WORD.finditer(text):
-            kind = found.get(hit[0])
-            if kind:
-                counts[2 if self.is_quoted(text, hit.start(), hit.end()) else 2 - kind] += 1
+        for chain in _CHAIN.finditer(text):
+            runs, pairs = _runs(chain[0])
+            hits = [(a, b) for a, b in runs if chain[0][a:b] in found]
+            for a, b in pairs:
+                # A sign beside a term doesn't make it a second hit.
+                if chain[0][a:b] in found and not any(a < end and start < b for start, end in hits):
+                    hits.append((a, b))
+            for a, b in hits:
+                kind = found[chain[0][a:b]]
+                counts[2 if self.is_quoted(text, chain.start() + a, chain.start() + b) else 2 - kind] += 1
         return *counts, len(words)
 
     @staticmethod
