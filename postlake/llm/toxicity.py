@@ -8,6 +8,7 @@ between quotation marks, or after a verb of reporting, is being quoted.  A logis
 regression turns the counts into a score.
 """
 
+import bisect
 import functools
 import itertools
 import math
@@ -44,7 +45,14 @@ _WORD = re.compile(r"[^\W\d_]+")
 #: Runs of letters with single digits or signs between them.
 _CHAIN = re.compile(r"[^\W\d_]+(?:(?:[^\w\s]|[\d_])[^\W\d_]+)*")
 _REPORTING = re.compile(r"\b(said|says|called|calls|wrote|writes|quoted?|the (?:word|term|insult|slur))\b")
-_QUOTES = "\"“”„«»‘’"
+#: What stands between quotation marks that belong together, each kind of mark by itself.
+#: Quotations end with their paragraph, and apostrophes between letters are no marks.
+_QUOTATIONS = [
+    re.compile(r'"(?:[^"\n]|\n(?!\n))*+"'),
+    re.compile(r"“(?:[^“”„\n]|\n(?!\n))*+”|„(?:[^“”„\n]|\n(?!\n))*+[“”]"),
+    re.compile(r"«(?:[^«»\n]|\n(?!\n))*+»|»(?:[^«»\n]|\n(?!\n))*+«"),
+    re.compile(r"(?<!\w)[‘‚](?:[^‘’‚\n]|\n(?!\n)|(?<=\w)’(?=\w))*+[‘’](?!\w)"),
+]
 _SCORE = "struct<score:double,exact:int,misspelled:int,quoted:int>"
 
 
@@ -156,7 +164,7 @@ class Reader:
             self.harmless.clear()
         if not found:
             return 0, 0, 0, len(words)
-        counts = [0, 0, 0]
+        counts, quotations = [0, 0, 0], [[m.span() for m in kind.finditer(text)] for kind in _QUOTATIONS]
         for chain in _CHAIN.finditer(text):
             runs, pairs = _runs(chain[0])
             hits = [(a, b) for a, b in runs if chain[0][a:b] in found]
@@ -166,15 +174,17 @@ class Reader:
                     hits.append((a, b))
             for a, b in hits:
                 kind = found[chain[0][a:b]]
-                counts[2 if self.is_quoted(text, chain.start() + a, chain.start() + b) else 2 - kind] += 1
+                counts[2 if self.is_quoted(text, quotations, chain.start() + a, chain.start() + b) else 2 - kind] += 1
         return *counts, len(words)
 
     @staticmethod
-    def is_quoted(text: str, start: int, end: int) -> bool:
-        """Whether marks enclose the hit or a verb of reporting leads up to it."""
-        before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
-        enclosed = any(q in before for q in _QUOTES) and any(q in after for q in _QUOTES)
-        return enclosed or bool(_REPORTING.search(before))
+    def is_quoted(text: str, quotations: list[list[tuple[int, int]]], start: int, end: int) -> bool:
+        """Whether matching marks closely enclose the hit or a verb of reporting leads up to it."""
+        for spans in quotations:
+            i = bisect.bisect(spans, (start, 0)) - 1
+            if i >= 0 and start - CONTEXT_CHARS <= spans[i][0] and end < spans[i][1] <= end + CONTEXT_CHARS:
+                return True
+        return bool(_REPORTING.search(text[max(0, start - CONTEXT_CHARS) : start]))
 
 
 def _features(hits: tuple[int, int, int, int]) -> list[float]:
