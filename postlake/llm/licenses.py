@@ -8,7 +8,9 @@ verified exactly: the share of the notice's five-word shingles that the window c
 Everything is a Spark SQL expression.
 """
 
+import functools
 import math
+import operator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +79,8 @@ SHORT_NAMES = {
 _LICENSED = r"(?:licensed?(?: identifier| is| under)?|(?:released|distributed|available|published|provided) under)(?: the| an?)?"
 #: What every text with a name holds.
 _MAY_NAME = r"licen[cs]e|gpl|\bcc0|\bcc[^\p{L}\p{N}]+by\b|creative[^\p{L}\p{N}]+commons|creativecommons|(?:released|distributed|available|published|provided)[^\p{L}\p{N}]+(?:under|by)\b|unencumbered|nor[^\p{L}\p{N}]+the[^\p{L}\p{N}]+names"
+#: Of which it holds one; looking for these is cheaper.
+_PARTS = ["licen", "gpl", "cc", "creative", "released", "distributed", "available", "published", "provided", "unencumbered", "nor"]
 
 
 def named_licenses(found: Column) -> Column:
@@ -173,7 +177,8 @@ def find_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id",
     texts = documents.where(possible).select(F.col(key).alias("_key"), words(F.col(text)).alias("_words"))
     found = None
     if by_name:
-        naming = documents.where(lowered.rlike(_MAY_NAME)).select(F.col(key).alias("_key"), F.explode(named_licenses(words(F.col(text)))).alias("license"))
+        may_name = functools.reduce(operator.or_, (F.contains(lowered, F.lit(part)) for part in _PARTS))
+        naming = documents.where(may_name).where(lowered.rlike(_MAY_NAME)).select(F.col(key).alias("_key"), F.explode(named_licenses(words(F.col(text)))).alias("license"))
         found = naming.select("_key", "license", F.lit(1.0).alias("containment"), F.array().cast("array<bigint>").alias("notice_shingles"), F.lit(True).alias("named"))
     for size in sizes:
         own = table.where((F.size("notice_words") <= size) & (F.size("notice_words") > size // 2))
