@@ -10,6 +10,9 @@ needs no shuffle.  `build_posts` and `reject_invalid` additionally collapse
 re-read copies (same partition and offset) into one row each.
 """
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +28,6 @@ _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-# A single JSON object ends with '}' and optional JSON whitespace.
-_OBJECT_END = r"\}[ \t\n\r]*\z"
-# Fields of `data` that must be JSON strings; `from_json` would take any value for text.
-_TEXT_FIELDS = ("id", "author_id", "text", "lang", "source", "created_at")
-
 DELIVERY_KEY = ["partition", "offset"]
 BUILD_POSTS_COLUMNS = DELIVERY_KEY + schemas.POST_COLUMNS
 
@@ -40,40 +38,46 @@ def drop_empty(messages: DataFrame) -> DataFrame:
 
 
 def _with_envelope(messages: DataFrame) -> DataFrame:
-    """Add `_envelope`, the parsed JSON value, and `_fits`, whether it is one well-typed value.
+    """Add `_parsed`: whether each JSON value is `corrupt`, and its `data` and `includes`.
 
-    Sitting in a generator, the parse cannot be copied into later filters
-    on the parsed fields, so each value is parsed exactly once.
+    The value is parsed between brackets and before a closing null.  So whatever follows the
+    first JSON object shows up as a parse error or as a wrong number of members.  Sitting in a
+    generator, the parse cannot be copied into later expressions on the parsed fields, so
+    each value is parsed exactly once.
     """
-    parsed = F.from_json(F.col("value"), schemas.ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    # As the only member of an array, the value can have nothing before or after it.
-    as_array = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
-    fits = F.get(F.transform(F.array(as_array), _fits), 0)
-    both = F.struct(parsed.alias("envelope"), fits.alias("fits"))
-    found = messages.select("*", F.explode(F.array(both)).alias("_parsed"))
-    return found.select(*messages.columns, F.col("_parsed.envelope").alias("_envelope"), F.col("_parsed.fits").alias("_fits"))
-
-
-def _fits(values: Column) -> Column:
-    """Whether a JSON array has one member, whose text fields are strings or null."""
+    framed = F.concat(F.lit('{"values":['), F.col("value"), F.lit(",null]}"))
+    parsed = F.from_json(framed, schemas.FRAMED_ENVELOPE_SCHEMA, _JSON_OPTIONS)
+    return messages.select("*", F.explode(F.transform(F.array(parsed), _typed)).alias("_parsed"))
+
+
+def _typed(parsed: Column) -> Column:
+    values = parsed.getField("values")
+    envelope = F.get(values, 0)
+    data, includes = envelope.getField("data"), envelope.getField("includes")
+    users = includes.getField("users")
+    one_object = (F.size(values) == 2) & envelope.isNotNull() & F.get(values, 1).isNull()
+    well_typed = _all_text(data, schemas.DATA_FIELDS) & F.coalesce(
+        F.forall(users, lambda user: _all_text(user, schemas.USER_FIELDS)), F.lit(True)
+    )
+    fits = parsed.getField(schemas.CORRUPT_FIELD).isNull() & F.coalesce(one_object, F.lit(False)) & well_typed
+    users = F.transform(users, lambda user: _as_text(user, schemas.USER_FIELDS))
+    places = includes.getField("places")
+    return F.struct(
+        (~fits).alias("corrupt"),
+        _as_text(data, schemas.DATA_FIELDS).alias("data"),
+        F.when(includes.isNotNull(), F.struct(users.alias("users"), places.alias("places"))).alias("includes"),
+    )
 
-    def kind(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(values, path, "variant"))
 
-    ok = values.isNotNull() & kind("$[1]").isNull()
-    for field in _TEXT_FIELDS:
-        ok = ok & F.coalesce(kind(f"$[0].data.{field}").isin("STRING", "VOID"), F.lit(True))
-    users = kind("$[0].includes.users")
-    return ok & ~F.coalesce(users.rlike(r"\b(id|username): (?!STRING|VOID)"), F.lit(False))
+def _all_text(variants: Column, fields: tuple[str, ...]) -> Column:
+    """Whether every field of a struct of variants is text, null or absent."""
+    kinds = [F.schema_of_variant(variants.getField(field)) for field in fields]
+    return functools.reduce(operator.and_, [kind.isNull() | kind.isin("STRING", "VOID") for kind in kinds])
 
 
-def _corrupt(envelope: Column) -> Column:
-    return (
-        envelope.isNull()
-        | envelope.getField(schemas.CORRUPT_FIELD).isNotNull()
-        | ~F.col("value").rlike(_OBJECT_END)
-        | ~F.col("_fits")
-    )
+def _as_text(variants: Column, fields: tuple[str, ...]) -> Column:
+    texts = [F.try_variant_get(variants.getField(field), "$", "string").alias(field) for field in fields]
+    return F.when(variants.isNotNull(), F.struct(*texts))
 
 
 def parse_envelope(messages: DataFrame) -> DataFrame:
@@ -81,15 +85,9 @@ def parse_envelope(messages: DataFrame) -> DataFrame:
 
     `corrupt` is true when the value is not one JSON object (blank, truncated, an
     array, a leading byte-order mark, trailing text) or a declared field has the
-    wrong JSON type.
+    wrong JSON type.  Fields that aren't declared may hold anything.
     """
-    env = F.col("_envelope")
-    return _with_envelope(messages).select(
-        *[F.col(c) for c in messages.columns],
-        _corrupt(env).alias("corrupt"),
-        env.getField("data").alias("data"),
-        env.getField("includes").alias("includes"),
-    )
+    return _with_envelope(messages).select(*messages.columns, "_parsed.corrupt", "_parsed.data", "_parsed.includes")
 
 
 def author_username(users: Column, author_id: Column) -> Column:
@@ -138,11 +136,10 @@ def classify(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
     record are kept; callers decide whether to collapse them.  Everything is one
     projection over the parsed envelope.
     """
-    env = F.col("_envelope")
-    data, includes = env.getField("data"), env.getField("includes")
-    fields = post_columns(data, includes)
+    data = F.col("_parsed.data")
+    fields = post_columns(data, F.col("_parsed.includes"))
     created = times.timestamp_ms(data.getField("created_at"))
-    reason = reject_reason(F.col("value"), _corrupt(env), data, created)
+    reason = reject_reason(F.col("value"), F.col("_parsed.corrupt"), data, created)
     if keep_empty:
         reason = F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, F.lit("empty")).otherwise(reason)
     source = messages if keep_empty else drop_empty(messages)

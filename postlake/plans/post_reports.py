@@ -13,10 +13,12 @@ Where an ingest already maintains the posts table, pass what
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake import schemas
 from postlake.functions import text, times
 from postlake.operators import posts as post_ops
 from postlake.operators import reports
 from postlake.operators.versions import current_posts
+from postlake.session import new_work_dir
 from postlake.sources.tables import read_documents, read_messages
 
 
@@ -190,9 +192,14 @@ def post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_ops.post_fields(read_messages(spark, data_dir))
 
 
-def reject_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-empty record that cannot become a post, with the first failing reason."""
-    return post_ops.reject_invalid(read_messages(spark, data_dir))
+def reject_invalid(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write every non-empty record that cannot become a post, with the first failing reason, to a reject table.
+
+    The table's rows are returned.  Running the job again replaces what it wrote before.
+    """
+    path = f"{table_path or new_work_dir(spark, 'reject_invalid')}/writer=audit/batch=0"
+    post_ops.reject_invalid(read_messages(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.REJECT_SCHEMA).parquet(path)
 
 
 def build_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +375,7 @@ def top_hashtags_approx(spark: SparkSession, data_dir: str, k: int = 20, max_tag
     """The k hashtags with most uses, approximately: each task tracks at most `max_tags` tags."""
     tags = current(spark, data_dir).select(F.explode("hashtags").alias("tag"))
     top = tags.agg(F.expr(f"approx_top_k(tag, {int(k)}, {int(max_tags)})").alias("top"))
-    return top.select(F.inline("top").alias("tag", "n_uses_approx"))
+    return top.select(F.inline("top").alias("tag", "n_uses_approx")).orderBy(F.desc("n_uses_approx"), "tag")
 
 
 # --- free prose -----------------------------------------------------------------------

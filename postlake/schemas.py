@@ -14,17 +14,13 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-_DATA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("author_id", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("lang", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("created_at", T.StringType()),
-    ]
-)
-_USER = T.StructType([T.StructField("id", T.StringType()), T.StructField("username", T.StringType())])
+# The texts of a post and of an included user that the ingest reads.
+DATA_FIELDS = ("id", "author_id", "text", "lang", "source", "created_at")
+USER_FIELDS = ("id", "username")
+
+# As variants, texts keep their JSON type; read as strings, numbers and objects would pass for text.
+_DATA = T.StructType([T.StructField(name, T.VariantType()) for name in DATA_FIELDS])
+_USER = T.StructType([T.StructField(name, T.VariantType()) for name in USER_FIELDS])
 _PLACE = T.StructType(
     [T.StructField("geo", T.StructType([T.StructField("bbox", T.ArrayType(T.DoubleType()))]))]
 )
@@ -38,12 +34,10 @@ _INCLUDES = T.StructType(
 CORRUPT_FIELD = "_corrupt"
 
 # The parts of the JSON envelope that the ingest reads; unknown fields are ignored.
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("data", _DATA),
-        T.StructField("includes", _INCLUDES),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
-    ]
+_ENVELOPE = T.StructType([T.StructField("data", _DATA), T.StructField("includes", _INCLUDES)])
+# A list of envelopes, and the text that could not be parsed as one.
+FRAMED_ENVELOPE_SCHEMA = T.StructType(
+    [T.StructField("values", T.ArrayType(_ENVELOPE)), T.StructField(CORRUPT_FIELD, T.StringType())]
 )
 
 # Flat post row, in column order.

@@ -15,6 +15,7 @@ def test_approximate_hashtag_uses(spark, test_data_dir):
     bound = 0.001 * sum(exact.values())
     assert len(top) == 20 and all(abs(r["n_uses_approx"] - exact[r["tag"]]) <= bound for r in top)
     assert min(exact[r["tag"]] for r in top) >= sorted(exact.values())[-20] - bound
+    assert top == sorted(top, key=lambda r: (-r["n_uses_approx"], r["tag"]))
 
 
 def test_near_duplicate_groups(spark):

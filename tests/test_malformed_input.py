@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlake import schemas
 from postlake.functions import geo
 from postlake.operators import posts
-from postlake.plans import authors, language, table_jobs
+from postlake.plans import authors, language, post_reports, table_jobs
 
 GOOD = '{"data": {"id": "7", "author_id": "1", "text": "a", "created_at": "2026-03-01T00:00:00Z"}, "includes": {"users": [{"id": "1", "username": "u"}]}}'
 
@@ -15,8 +15,22 @@ CASES = [
     (f" {GOOD}\n", None),
     (GOOD.replace('"a"', '"\\\"id\\\": 5"'), None),
     (GOOD.replace('"a"', "null"), None),
+    (GOOD.replace('"username": "u"', '"username": "u", "affiliation": {"id": 5}'), None),
+    (GOOD.replace('"text"', '"entities": {"url": 1, "url": 2}, "text"'), None),
+    (GOOD.replace('{"data"', '{"meta": {"id": 1, "id": 2}, "data"'), None),
     (GOOD + GOOD, "malformed"),
     (f"{GOOD},{GOOD}", "malformed"),
+    (f"{GOOD}]}}", "malformed"),
+    (f'{GOOD}],"more":[{GOOD}', "malformed"),
+    (f"{GOOD} x", "malformed"),
+    (f"{GOOD},", "malformed"),
+    (f"[{GOOD}]", "malformed"),
+    (f"\ufeff{GOOD}", "malformed"),
+    (GOOD[:-1], "malformed"),
+    ("null", "malformed"),
+    ('{"data": []}', "malformed"),
+    ('{"data": {"id": "7"}, "includes": {"users": [{"id": 7}]}}', "malformed"),
+    ('{"data": {"id": "7"}, "includes": {"users": {}}}', "malformed"),
     (GOOD.replace('"', "'"), "malformed"),
     (GOOD.replace('"7"', "7"), "malformed"),
     (GOOD.replace('"a"', '{"b": 1}'), "malformed"),
@@ -39,6 +53,15 @@ def test_reasons_of_malformed_messages(spark):
     assert {r["value"]: r["reason"] for r in found} == dict(CASES)
 
 
+def test_rejects_are_kept_in_a_table_that_a_rerun_replaces(spark, tmp_path):
+    _messages(spark, [value for value, _ in CASES]).write.parquet(f"{tmp_path}/post_messages.parquet")
+    for _ in range(2):
+        returned = post_reports.reject_invalid(spark, str(tmp_path), f"{tmp_path}/rejects")
+        kept = spark.read.parquet(f"{tmp_path}/rejects").select(returned.columns)
+        assert sorted(kept.collect()) == sorted(returned.collect())
+        assert {r["value"]: r["reason"] for r in kept.collect()} == {v: reason for v, reason in CASES if reason}
+
+
 def test_an_old_version_is_not_current_when_the_new_one_has_no_author(spark, tmp_path):
     newer = GOOD.replace('"author_id": "1", ', "")
     _messages(spark, [GOOD, newer]).write.parquet(f"{tmp_path}/post_messages.parquet")
