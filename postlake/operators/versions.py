@@ -8,13 +8,16 @@ nothing.  A read keeps, per id, the version with the greatest
 (version_time, version_partition, version_offset): the last write wins and
 replaces every field, even with nulls, whatever the post's creation time.
 
-Compaction writes the current rows, with their version columns, to a new
-location, and notes the last batch of each writer that went in.  Reading that
-base plus the later batches gives the same current rows as reading every
-version, and scans none of the batches that the base holds.
+Compaction writes the current rows to a new base beside the table, and then a
+snapshot: which base counts from now on, and the last batch of each writer that
+it holds.  A read merges that base with the later batches only.  An id that no
+later batch has is current as the base holds it, so only the others are ranked,
+and with few later rows the base is neither sorted nor shuffled.
 """
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +26,7 @@ from pyspark.sql import types as T
 
 from postlake import schemas
 from postlake.operators import posts as post_ops
+from postlake.sources import folders
 
 VERSIONED_POST_SCHEMA = T.StructType(schemas.POST_SCHEMA.fields + schemas.VERSION_SCHEMA.fields)
 _TABLE_SCHEMA = T.StructType(
@@ -30,6 +34,39 @@ _TABLE_SCHEMA = T.StructType(
     + [T.StructField("writer", T.StringType()), T.StructField("batch", T.LongType())]
 )
 
+_COLUMNS = ", ".join(VERSIONED_POST_SCHEMA.fieldNames())
+
+# Current rows, from a compacted base and the versions written later.
+MERGE_ON_READ_SQL = f"""
+SELECT {_COLUMNS} FROM {{base}} AS kept LEFT ANTI JOIN {{later}} AS newer ON kept.id = newer.id
+UNION ALL
+SELECT {_COLUMNS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY id
+    ORDER BY version_time DESC NULLS LAST, version_partition DESC NULLS LAST, version_offset DESC NULLS LAST
+  ) AS version_rank
+  FROM (
+    SELECT {_COLUMNS} FROM {{later}}
+    UNION ALL
+    SELECT {_COLUMNS} FROM {{base}} AS held LEFT SEMI JOIN {{later}} AS newer ON held.id = newer.id
+  )
+)
+WHERE version_rank = 1
+"""
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """What a table consists of: a base, if any, and the last batch of each writer that it holds."""
+
+    number: int = 0
+    base: str | None = None
+    held: dict[str, int] = field(default_factory=dict)
+
+
+SNAPSHOT_SCHEMA = "base string, held map<string, bigint>"
+
+
 def version_order() -> list:
     """Newest version first: greatest arrival time, then partition, then offset."""
     return [F.col(c).desc() for c in schemas.VERSION_COLUMNS]
@@ -93,67 +130,102 @@ def write_versions(versioned_posts: DataFrame, table_path: str, writer: str, bat
     return path
 
 
+def bases_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}-bases"
+
+
+def snapshots_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}-snapshots"
+
+
+def latest_snapshot(spark: SparkSession, table_path: str) -> Snapshot:
+    """What the last finished compaction noted; one row."""
+    finished = [path for path in folders.subfolders(spark, snapshots_path(table_path)) if folders.is_finished(spark, path)]
+    if not finished:
+        return Snapshot()
+    number, path = max((int(path.rsplit("=", 1)[1]), path) for path in finished)
+    noted = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).first()
+    return Snapshot(number, noted["base"], noted["held"])
+
+
+def _batch_folders(spark: SparkSession, table_path: str) -> dict[str, tuple[str, int]]:
+    """Writer and number of each batch folder of a table."""
+    found = {}
+    for writer in folders.subfolders(spark, table_path.rstrip("/")):
+        for batch in folders.subfolders(spark, writer):
+            found[batch] = (writer.rsplit("writer=", 1)[1], int(batch.rsplit("batch=", 1)[1]))
+    return found
+
+
 def read_versions(
     spark: SparkSession, table_path: str, with_writer: bool = False, after: dict[str, int] | None = None
 ) -> DataFrame:
     """Every stored version; an empty table gives zero rows with the declared columns.
 
-    `after` names the last batch to leave out for each writer; their folders aren't scanned.
+    `after` names the last batch to leave out for each writer.  The others are read by their
+    own paths, so Spark knows how little they hold and can send them to every executor.
     """
-    try:
-        rows = spark.read.schema(_TABLE_SCHEMA).option("basePath", table_path).parquet(table_path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
+    table, after = table_path.rstrip("/"), after or {}
+    wanted = [path for path, (writer, batch) in _batch_folders(spark, table).items() if batch > after.get(writer, batch - 1)]
+    if wanted:
+        rows = spark.read.schema(_TABLE_SCHEMA).option("basePath", table).parquet(*wanted)
+    else:
         rows = spark.createDataFrame([], _TABLE_SCHEMA)
-    for writer, batch in (after or {}).items():
-        rows = rows.where((F.col("writer") != writer) | (F.col("batch") > batch))
     return rows.select(*VERSIONED_POST_SCHEMA.fieldNames(), *(["writer", "batch"] if with_writer else []))
 
 
-def read_base(spark: SparkSession, base_path: str | None) -> DataFrame:
-    """A compacted base: current rows with their version columns."""
-    if base_path is None:
+def read_base(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows that the last compaction found current, with their version columns."""
+    base = latest_snapshot(spark, table_path).base
+    if base is None:
         return spark.createDataFrame([], VERSIONED_POST_SCHEMA)
-    return spark.read.schema(VERSIONED_POST_SCHEMA).parquet(f"{base_path}/posts")
-
+    return spark.read.schema(VERSIONED_POST_SCHEMA).parquet(f"{bases_path(table_path)}/base={base}")
 
-def batches_in_base(spark: SparkSession, base_path: str | None) -> dict[str, int]:
-    """The last batch of each writer that a base holds; a handful of rows."""
-    if base_path is None:
-        return {}
-    return dict(spark.read.schema("writer string, batch bigint").parquet(f"{base_path}/batches").collect())
 
-
-def scan_posts(
-    spark: SparkSession, table_path: str, base_path: str | None = None, with_version_columns: bool = False
-) -> DataFrame:
-    """The whole table as one current row per id (optionally on top of a compacted base).
+def scan_posts(spark: SparkSession, table_path: str, with_version_columns: bool = False) -> DataFrame:
+    """The whole table as one current row per id.
 
     Filters that a caller adds apply after the latest version is chosen, so an
     older version never reappears.
     """
-    newer = read_versions(spark, table_path, after=batches_in_base(spark, base_path))
-    versions = read_base(spark, base_path).unionByName(newer)
-    current = latest_versions(versions)
-    columns = schemas.POST_COLUMNS + (schemas.VERSION_COLUMNS if with_version_columns else [])
-    return current.select(*columns)
+    snapshot = latest_snapshot(spark, table_path)
+    later = read_versions(spark, table_path, after=snapshot.held)
+    if snapshot.base is None:
+        current = latest_versions(later)
+    else:
+        base = spark.read.schema(VERSIONED_POST_SCHEMA).parquet(f"{bases_path(table_path)}/base={snapshot.base}")
+        current = spark.sql(MERGE_ON_READ_SQL, base=base, later=later)
+    return current.select(*schemas.POST_COLUMNS, *(schemas.VERSION_COLUMNS if with_version_columns else []))
+
+
+def start_snapshots(spark: SparkSession, table_path: str) -> None:
+    """Note that a table has an empty base, unless it has a snapshot already."""
+    if latest_snapshot(spark, table_path).base is None:
+        _note(spark, table_path, spark.createDataFrame([], VERSIONED_POST_SCHEMA), Snapshot(0, _new_base()))
+
+
+def _new_base() -> str:
+    # The letter keeps Spark from reading the name of the folder as a number.
+    return f"b{uuid.uuid4().hex}"
+
+
+def _note(spark: SparkSession, table_path: str, rows: DataFrame, snapshot: Snapshot) -> None:
+    rows.write.parquet(f"{bases_path(table_path)}/base={snapshot.base}")
+    noted = spark.createDataFrame([(snapshot.base, snapshot.held)], SNAPSHOT_SCHEMA).coalesce(1)
+    noted.write.parquet(f"{snapshots_path(table_path)}/snapshot={snapshot.number}")
 
 
-def compact(spark: SparkSession, table_path: str, target_path: str, base_path: str | None = None) -> str:
-    """Write the current rows with their version columns to a new location.
+def compact(spark: SparkSession, table_path: str) -> Snapshot:
+    """Write the current rows as a new base, and then the snapshot that makes readers use it.
 
-    The old versions are left untouched, and batches written meanwhile stay out.  Readers
-    switch to `target_path` only after this call returns, that is after Spark has committed
-    both writes.
+    Nothing is removed: reads that began before go on with what they had.  Batches written
+    meanwhile are read on top of the new base.  Of two compactions at once, one fails.
     """
-    before = batches_in_base(spark, base_path)
-    newer = read_versions(spark, table_path, with_writer=True, after=before)
-    held = before | dict(newer.groupBy("writer").agg(F.max("batch")).collect())
-    included = F.lit(False)
-    for writer, batch in held.items():
-        included = included | ((F.col("writer") == writer) & (F.col("batch") <= batch))
-    rows = read_base(spark, base_path).unionByName(newer.where(included).drop("writer", "batch"))
-    latest_versions(rows).write.mode("errorifexists").parquet(f"{target_path}/posts")
-    spark.createDataFrame(list(held.items()), "writer string, batch bigint").write.parquet(f"{target_path}/batches")
-    return target_path
+    before = latest_snapshot(spark, table_path)
+    held = dict(before.held)
+    for path, (writer, batch) in _batch_folders(spark, table_path).items():
+        if batch > held.get(writer, batch - 1) and folders.is_finished(spark, path):
+            held[writer] = batch
+    after = Snapshot(before.number + 1, _new_base(), held)
+    _note(spark, table_path, scan_posts(spark, table_path, with_version_columns=True), after)
+    return after

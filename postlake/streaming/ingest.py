@@ -12,14 +12,14 @@ All outputs overwrite their own batch folder, so a batch replayed after
 a failure (same id, same records) replaces what it wrote before: replays add
 no rows.  The query's checkpoint records which offsets or files each batch
 consumed, so a restart resumes after the last committed batch.  A bad
-record only becomes a reject row; it never fails the batch.
+record only becomes a reject row; it never fails the batch.  Every hour or so the
+small folders of finished batches are merged into one (`merging`).
 """
 
 import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from postlake import schemas
 from postlake.operators import posts as post_ops
 from postlake.operators import versions
+from postlake.sources.folders import subfolders
+from postlake.streaming.merging import FolderMerger, written_by
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,7 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("n_rejected", T.LongType()),
     ]
 )
+OFFSETS_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("next_offset", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -107,6 +110,8 @@ def start_ingest(
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
     query_name: str | None = None,
+    merge_every: int = 720,
+    keep_merged_seconds: float = 6 * 3600.0,
 ) -> StreamingQuery:
     """Start the ingest on a streaming DataFrame of messages.
 
@@ -114,10 +119,29 @@ def start_ingest(
     until everything available at start has been consumed, then stops (for
     backfills and tests).  Per-batch input counts are also published as the
     observed metric `ingest_input` in the query's progress reports.
+
+    Each time `merge_every` batches are in, their folders are merged; the old ones stay
+    readable for `keep_merged_seconds`, which must outlast the longest read of the table.
     """
+    merger = FolderMerger(
+        {
+            paths.table: versions.VERSIONED_POST_SCHEMA,
+            paths.rejects: schemas.REJECT_SCHEMA,
+            paths.metrics: METRICS_SCHEMA,
+            paths.offsets: OFFSETS_SCHEMA,
+        },
+        paths.writer,
+        merge_every,
+        keep_merged_seconds,
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(batch, batch_id, paths)
+        merger.batch_written(batch.sparkSession, batch_id)
+
     observed = messages.observe("ingest_input", F.count(F.lit(1)).alias("n_input"))
     writer = (
-        observed.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, paths))
+        observed.writeStream.foreachBatch(write)
         .option("checkpointLocation", paths.checkpoint)
     )
     if query_name:
@@ -126,24 +150,27 @@ def start_ingest(
     return writer.start()
 
 
+def _read_output(spark: SparkSession, path: str, writer: str, schema: T.StructType) -> DataFrame:
+    """What one ingest has written to an output; rows may be there twice while they are merged."""
+    with_writer = T.StructType([*schema.fields, T.StructField("writer", T.StringType())])
+    return spark.read.schema(with_writer).parquet(path).where(written_by(writer)).select(*schema.fieldNames())
+
+
 def read_metrics(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Per-batch metrics written so far, one row per batch id."""
-    try:
-        metrics = spark.read.schema(METRICS_SCHEMA).parquet(f"{paths.metrics}/writer={paths.writer}")
-    except AnalysisException:
-        metrics = spark.createDataFrame([], METRICS_SCHEMA)
-    return metrics.select(*METRICS_SCHEMA.fieldNames())
+    if not subfolders(spark, paths.metrics):
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    return _read_output(spark, paths.metrics, paths.writer, METRICS_SCHEMA).dropDuplicates(["batch_id"])
 
 
 def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Rejected records with their reason, each (partition, offset) once."""
-    rejects = spark.read.schema(schemas.REJECT_SCHEMA).parquet(f"{paths.rejects}/writer={paths.writer}")
-    return rejects.select(*schemas.REJECT_SCHEMA.fieldNames()).dropDuplicates(post_ops.DELIVERY_KEY)
+    return _read_output(spark, paths.rejects, paths.writer, schemas.REJECT_SCHEMA).dropDuplicates(post_ops.DELIVERY_KEY)
 
 
 def read_progress(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Per topic partition: the next offset to read, and the distinct records stored and rejected so far."""
-    logged = spark.read.schema("partition int, next_offset bigint").parquet(f"{paths.offsets}/writer={paths.writer}")
+    logged = _read_output(spark, paths.offsets, paths.writer, OFFSETS_SCHEMA)
     stored = versions.read_versions(spark, paths.table).select(
         F.col("version_partition").alias("partition"), F.col("version_offset").alias("offset")
     )

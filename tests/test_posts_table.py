@@ -1,6 +1,7 @@
 """The posts table: write order, replays, compaction, cells and the SQL view."""
 
 import json
+import os
 import tempfile
 from datetime import UTC, datetime, timedelta
 
@@ -58,18 +59,49 @@ def test_empty_table_reads_as_no_rows(spark):
     assert df.count() == 0 and df.columns == schemas.POST_COLUMNS
 
 
+def _store(spark, table, batch, rows):
+    versions.write_versions(versions.with_versions(post_ops.valid_deliveries(_messages(spark, rows))), table, "t", batch)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().explainString(df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+
+
 def test_compacted_base_plus_new_batches_equals_full_read(spark):
-    table = _scratch()
-    first = [(0, "1", 1000, "a"), (1, "2", 1000, "b")]
-    later = [(2, "1", 500, "a2"), (3, "3", 1000, "c")]
-    versions.write_versions(versions.with_versions(post_ops.valid_deliveries(_messages(spark, first))), table, "t", 0)
-    base = versions.compact(spark, table, _scratch() + "/base")
-    versions.write_versions(versions.with_versions(post_ops.valid_deliveries(_messages(spark, later))), table, "t", 1)
-    full = sorted(versions.scan_posts(spark, table).collect())
-    # Reading the base plus only the batches written after it.
-    newer = _scratch()
-    versions.write_versions(versions.with_versions(post_ops.valid_deliveries(_messages(spark, later))), newer, "t", 1)
-    assert sorted(versions.scan_posts(spark, newer, base_path=base).collect()) == full
+    compacted, full = _scratch() + "/posts", _scratch() + "/posts"
+    # The second batch changes post 1, adds post 3 and brings an older version of post 2.
+    batches = [[(1, "1", 1000, "a"), (5, "2", 1000, "b"), (6, "4", 1, None)], [(7, "1", 500, "a2"), (8, "3", 1000, "c"), (2, "2", 1000, "old")]]
+    for batch, rows in enumerate(batches):
+        _store(spark, compacted, batch, rows)
+        _store(spark, full, batch, rows)
+        if batch == 0:
+            versions.compact(spark, compacted)
+    expected = sorted(versions.scan_posts(spark, full).collect())
+    merged = versions.scan_posts(spark, compacted)
+    assert sorted(merged.collect()) == expected and len(expected) == 4
+    versions.compact(spark, compacted)
+    assert sorted(versions.scan_posts(spark, compacted).collect()) == expected
+    assert versions.latest_snapshot(spark, compacted).held == {"t": 1}
+
+
+def test_few_later_rows_leave_the_base_unshuffled(spark):
+    table = _scratch() + "/posts"
+    _store(spark, table, 0, [(i, str(i), 1000, "a") for i in range(50)])
+    versions.compact(spark, table)
+    _store(spark, table, 1, [(60, "7", 1000, "b")])
+    # Of the union's two branches, the first holds all posts without a later version.
+    untouched = _plan(versions.scan_posts(spark, table)).split("Union")[1].split("\n   +- ")[0]
+    assert "LeftAnti" in untouched and "BroadcastHashJoin" in untouched
+    assert "hashpartitioning" not in untouched and "Window" not in untouched
+
+
+def test_an_unfinished_batch_is_read_but_not_taken_as_held(spark):
+    table = _scratch() + "/posts"
+    _store(spark, table, 0, [(0, "1", 1000, "a")])
+    _store(spark, table, 1, [(1, "2", 1000, "b")])
+    os.remove(f"{table}/writer=t/batch=1/_SUCCESS")
+    assert versions.compact(spark, table).held == {"t": 0}
+    assert versions.scan_posts(spark, table).count() == 2
 
 
 def test_cells_round_trip(spark, odd_dir):
@@ -99,6 +131,12 @@ def test_external_table_sees_later_writes(spark):
         versions.with_versions(post_ops.valid_deliveries(_messages(spark, [(1, "8", 1000, "b")]))), table, "t", 1
     )
     assert sorted(r["id"] for r in spark.table("posts_view_test").collect()) == [7, 8]
+
+    # After a compaction the same view reads the new base, and what is written later.
+    versions.compact(spark, table)
+    _store(spark, table, 2, [(2, "8", 1000, "c"), (3, "9", 1000, "d")])
+    read = {(r["id"], r["username"]) for r in spark.table("posts_view_test").collect()}
+    assert read == {(7, "a"), (8, "c"), (9, "d")}
     try:
         catalog.external_table(spark, table, "posts_view_test", replace=False)
         raise AssertionError("a second definition without replace must fail")

@@ -14,6 +14,7 @@ from postlake.plans import table_jobs
 from postlake.sources.stream import read_file_messages
 from postlake.sources.tables import read_messages
 from postlake.streaming import batch_log, ingest, jobs, live, windows
+from postlake.streaming.merging import FolderMerger
 
 
 def _split_feed(spark, odd_dir, folder, n_files):
@@ -60,6 +61,36 @@ def test_many_batches_and_restart_equal_batch(spark, odd_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_old_batch_folders_go_once_readers_are_done(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="merge-test-")
+    _split_feed(spark, odd_dir, f"{root}/landing", 6)
+    paths, plain = ingest.IngestPaths.under(f"{root}/out"), ingest.IngestPaths.under(f"{root}/plain")
+    _run(spark, f"{root}/landing", plain)
+    stream = read_file_messages(spark, f"{root}/landing", max_files_per_trigger=1)
+    merger = {"merge_every": 2, "keep_merged_seconds": 0}
+    ingest.start_ingest(stream, paths, available_now=True, **merger).awaitTermination()
+    # Batches 0 to 3 are merged in twos; 4 and 5 are still as the stream wrote them.
+    for output in (paths.table, paths.rejects, paths.metrics, paths.offsets):
+        assert sorted(os.listdir(f"{output}/writer=ingest")) == ["batch=4", "batch=5"]
+        assert sorted(os.listdir(f"{output}/writer=ingest-merged")) == ["batch=1", "batch=3"]
+    for read in (ingest.read_metrics, ingest.read_rejects, ingest.read_progress):
+        assert sorted(read(spark, paths).drop("batch_id").collect()) == sorted(read(spark, plain).drop("batch_id").collect())
+    merged, expected = versions.scan_posts(spark, paths.table), versions.scan_posts(spark, plain.table)
+    assert sorted(merged.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_a_read_that_began_before_a_merge_still_finishes(spark, odd_dir):
+    paths = ingest.IngestPaths.under(tempfile.mkdtemp(prefix="reader-test-"))
+    merger = FolderMerger({paths.table: versions.VERSIONED_POST_SCHEMA}, "ingest", every=1, keep_seconds=3600)
+    ingest.ingest_batch(read_messages(spark, odd_dir), 0, paths)
+    merger.batch_written(spark, 0)
+    early = versions.scan_posts(spark, paths.table)
+    ingest.ingest_batch(read_messages(spark, odd_dir).limit(0), 1, paths)
+    merger.batch_written(spark, 1)
+    assert os.listdir(f"{paths.table}/writer=ingest-merged") == ["batch=0"]
+    assert early.count() == versions.scan_posts(spark, paths.table).count() > 0
+
+
 def test_replayed_batch_adds_no_rows(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="replay-test-")
     paths = ingest.IngestPaths.under(root)
