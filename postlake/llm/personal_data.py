@@ -1,11 +1,13 @@
 """Personal data in whole texts: known forms, and identifiers learned from their context.
 
-E-mail addresses, IP addresses, card and phone numbers have a form of their own.  Those
-found seed a search for identifiers without one, such as customer numbers: the words
-around the seeds are patterns, a pattern is trusted if it surrounds more identifiers
-already trusted than ordinary words and numbers, and what a trusted pattern surrounds
-becomes an identifier in turn.  Identifiers not yet known count neither for a pattern nor
-against it.  Spark scores this graph of patterns and identifiers round by round.
+E-mail addresses, IP addresses, card and phone numbers have a form of their own.  They and
+long strings that look random, like access keys, seed a search for identifiers without a
+form, such as customer numbers: the words around the seeds are patterns, a pattern is
+trusted if it surrounds more identifiers already trusted than ordinary words and numbers,
+and what a trusted pattern surrounds becomes an identifier in turn.  Identifiers not yet
+known count neither for a pattern nor against it.  Spark scores this graph of patterns and
+identifiers round by round, until a round finds nothing new.  A string that looks random is
+reported only where a trusted pattern surrounds it.
 
 All of it is Spark SQL; positions are code points, from 0, the end not included.
 """
@@ -28,8 +30,10 @@ IDENTIFIER = "identifier"
 KINDS = [*FORMS, IDENTIFIER]
 #: Words with a digit or an at sign, up to their last letter or digit.
 _MENTION = r"(?:(?<!\S)|\G)[^\s0-9@]*+[0-9@](?:\S*[\p{L}\p{N}])?"
-ROUNDS = 3
-#: Score from which patterns and identifiers are trusted.
+#: Of strings that look random: letters and digits take turns so often, and there are so many of both.
+_RANDOM = r"(?:[0-9]+-?[A-Za-z]+-?){5}"
+RANDOM_CHARS = 20
+#: Share of trusted identifiers from which a pattern is trusted.
 TRUSTED = 0.5
 #: Ordinary words that every pattern is taken to surround besides those seen, so that one seed alone proves nothing.
 UNSEEN_WORDS = 2
@@ -38,7 +42,8 @@ MIN_DIGITS = 4
 #: Years, dates, times and amounts, which speak against a pattern like words do.
 _ORDINARY_NUMBER = r"^\W*(?:(?:1[5-9]|20)[0-9]{2}s?|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4}|[0-9]{1,2}(?::[0-9]{2}){1,2}|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]+[.,][0-9]{1,2})$"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
-_CONTEXT_CHARS = 64
+#: Patterns are first held against one text in so many, then against more, and those left against all.
+_TEXTS_TRIED = (64, 8, 1)
 
 
 def _matches(text: Column, pattern: str) -> tuple[Column, Column]:
@@ -95,14 +100,12 @@ def _mentions(text: Column) -> Column:
     placed = _placed(found, gaps)
 
     def with_context(span: Column, i: Column) -> Column:
-        before = F.lower(F.right(F.get(gaps, i), F.lit(_CONTEXT_CHARS)))
-        after = F.lower(F.left(F.get(gaps, i + 1), F.lit(_CONTEXT_CHARS)))
         return F.struct(
             span["start"].alias("start"),
             span["end"].alias("end"),
             span["value"].alias("value"),
-            F.regexp_extract(before, r"(\S+\s+\S+)\s+$", 1).alias("before"),
-            F.regexp_extract(after, r"^\s+(\S+\s+\S+)\s", 1).alias("after"),
+            F.lower(F.regexp_extract(F.get(gaps, i), r"(?s)^.*(?<!\S)(\S+\s+\S+)\s+$", 1)).alias("before"),
+            F.lower(F.regexp_extract(F.get(gaps, i + 1), r"^\s++(\S++\s++\S++)\s", 1)).alias("after"),
         )
 
     return F.transform(placed, with_context)
@@ -132,41 +135,53 @@ def learned_identifiers(scanned: DataFrame, texts: DataFrame) -> DataFrame:
     """Identifiers without a known form: (row_key, start, end).
 
     `scanned` has a row_key, the known `spans` and the `mentions` of each text; `texts` has
-    every `_text`.  An identifier's score is that of its best pattern; a pattern's is the
-    share of trusted identifiers among these and the ordinary words and numbers that it
-    surrounds, each counted once.
+    every `_text`.  A pattern's score is the share of trusted identifiers among these and the
+    ordinary words and numbers that it surrounds, each counted once.
     """
     overlapping = F.filter("spans", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start")))
     mentions = scanned.select("row_key", "spans", F.explode("mentions").alias("m")).select("row_key", "m", F.get(overlapping, F.lit(0))["value"].alias("form"))
     likely = F.length(F.regexp_replace("m.value", "[^0-9]", "")) >= MIN_DIGITS
+    random = F.rlike("m.value", F.lit(_RANDOM)) & (F.length("m.value") >= RANDOM_CHARS)
+    leading = F.length("m.value") - F.length(F.regexp_replace("m.value", r"^[^\p{L}\p{N}]+", ""))
     mentions = mentions.select(
         "row_key",
-        "m.start",
+        (F.col("m.start") + F.when(likely, leading).otherwise(0)).alias("start"),
         "m.end",
         # A number written with blanks is several words but one identifier.
         F.coalesce("form", F.xxhash64("m.value")).alias("identifier"),
-        F.col("form").isNotNull().alias("known"),
+        F.col("form").isNull().alias("formless"),
+        (F.col("form").isNotNull() | random).alias("known"),
         likely.alias("likely"),
         (F.col("form").isNull() & (~likely | F.col("m.value").rlike(_ORDINARY_NUMBER))).alias("ordinary"),
         F.explode(F.array(*(F.when(F.col(f"m.{side}") != "", _pattern(sign, F.split(f"m.{side}", r"\s+"))) for sign, side in (("<", "before"), (">", "after"))))).alias("pattern"),
     )
     mentions = written(mentions.where(F.col("pattern").isNotNull()), "identifier-mentions")
-    edges = mentions.groupBy("pattern", "identifier").agg(F.max("known").alias("known"), F.max("likely").alias("likely"), F.min("ordinary").alias("ordinary"))
+    edges = mentions.groupBy("pattern", "identifier").agg(
+        F.max("known").alias("trusted"), F.max(F.col("formless") & F.col("likely")).alias("teaches"), F.min("ordinary").alias("ordinary")
+    )
     # Only patterns that could be trusted and have something to teach.
-    useful = edges.groupBy("pattern").agg(F.count_if(~F.col("ordinary")).alias("n"), F.count_if("ordinary").alias("n_numbers"), F.max(~F.col("known") & F.col("likely")).alias("teaches"))
-    useful = written(useful.where(F.col("teaches") & (_trust(F.col("n"), F.col("n_numbers")) >= TRUSTED)).select("pattern", "n_numbers"), "identifier-patterns")
-    against = useful.join(_ordinary_words(texts, useful.select("pattern")), "pattern", "left")
-    against = written(against.select("pattern", (F.col("n_numbers") + F.coalesce("n_words", F.lit(0))).alias("n_ordinary")), "identifier-patterns")
-    edges = edges.join(against, "pattern").select("pattern", "n_ordinary", "identifier", "ordinary", F.col("known").cast("double").alias("score"))
-    for _ in range(ROUNDS):
-        edges = written(edges, "identifier-scores")
-        patterns = edges.groupBy("pattern", "n_ordinary").agg(F.sum(F.when(F.col("ordinary"), 0.0).otherwise(F.col("score"))).alias("n"))
-        patterns = patterns.select("pattern", _trust(F.col("n"), F.col("n_ordinary")).alias("trust"))
-        best = F.max(F.when(F.col("score") == 1, 1.0).when(F.col("trust") >= TRUSTED, F.col("trust")).otherwise(0.0))
-        scores = edges.join(patterns, "pattern").groupBy("identifier").agg(best.alias("score"))
-        edges = edges.drop("score").join(scores, "identifier")
-    trusted = patterns.where(F.col("trust") >= TRUSTED).select("pattern")
-    return mentions.where(~F.col("known") & F.col("likely")).join(trusted, "pattern", "left_semi").select("row_key", "start", "end").distinct()
+    useful = edges.groupBy("pattern").agg(F.count_if(~F.col("ordinary")).alias("n"), F.count_if("ordinary").alias("n_numbers"), F.max("teaches").alias("teaches"))
+    useful = written(useful.where(F.col("teaches") & (_trust(F.col("n"), F.col("n_numbers")) >= TRUSTED)).select("pattern", "n", "n_numbers"), "identifier-patterns")
+    for one_in in _TEXTS_TRIED:
+        # More texts only bring more ordinary words, so a pattern that fails on some fails on all.
+        tried = texts.where(F.pmod(F.xxhash64("_text"), F.lit(one_in)) == 0)
+        counted = useful.select("pattern", "n", "n_numbers").join(_ordinary_words(tried, useful.select("pattern")), "pattern", "left")
+        counted = counted.withColumn("n_ordinary", F.col("n_numbers") + F.coalesce("n_words", F.lit(0))).drop("n_words")
+        useful = written(counted.where(_trust(F.col("n"), F.col("n_ordinary")) >= TRUSTED), "identifier-patterns")
+    edges = written(edges.where(~F.col("ordinary")).join(useful.select("pattern", "n_ordinary"), "pattern").select("pattern", "n_ordinary", "identifier", "trusted"), "identifier-scores")
+    n_trusted = -1
+    while (n_now := edges.where("trusted").count()) > n_trusted:
+        n_trusted = n_now
+        patterns = _trusted_patterns(edges)
+        found = edges.join(patterns, "pattern", "left_semi").select("identifier").distinct().withColumn("found", F.lit(True))
+        grown = edges.join(found, "identifier", "left").withColumn("trusted", F.col("trusted") | F.col("found").isNotNull())
+        edges = written(grown.select("pattern", "n_ordinary", "identifier", "trusted"), "identifier-scores")
+    return mentions.where("formless AND likely").join(_trusted_patterns(edges), "pattern", "left_semi").select("row_key", "start", "end").distinct()
+
+
+def _trusted_patterns(edges: DataFrame) -> DataFrame:
+    scored = edges.groupBy("pattern", "n_ordinary").agg(F.count_if("trusted").alias("n"))
+    return scored.where(_trust(F.col("n"), F.col("n_ordinary")) >= TRUSTED).select("pattern")
 
 
 def _trust(n_identifiers: Column, n_ordinary: Column) -> Column:
@@ -217,10 +232,12 @@ def redacted(text: Column, spans: Column) -> Column:
 def without_personal_data(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """`documents` with personal data in their texts replaced by its kind; columns stay as they are."""
     clean = documents.where(F.col(text).isNull() | ~_may_hold_data(F.col(text)))
-    found = personal_data(documents, text, key).where(F.size("all_spans") > 0).select(F.col("row_key").alias("_row_key"), F.col("all_spans").alias("_spans")).dropDuplicates(["_row_key"])
-    others = documents.where(_may_hold_data(F.col(text))).withColumn("_row_key", row_key(F.col(key), F.col(text)))
-    replaced = others.join(found, "_row_key", "left").withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(redacted(F.col(text), F.col("_spans"))))
-    return clean.unionByName(replaced.select(*documents.columns))
+    found = personal_data(documents, text, key).where(F.size("all_spans") > 0).select("row_key", "all_spans").dropDuplicates(["row_key"])
+    # In a struct of their own, the input's columns can have any names.
+    others = documents.where(_may_hold_data(F.col(text))).select(F.struct(*documents.columns).alias("document"), row_key(F.col(key), F.col(text)))
+    cleaned = F.coalesce(redacted(F.col("document")[text], F.col("all_spans")), F.col("document")[text])
+    columns = [cleaned.alias(c) if c == text else F.col("document")[c].alias(c) for c in documents.columns]
+    return clean.unionByName(others.join(found, "row_key", "left").select(*columns))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

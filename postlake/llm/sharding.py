@@ -121,8 +121,7 @@ def minimax_cuts(groups: DataFrame, n_shards: int) -> list[int]:
         unsure = np.zeros(len(ends), bool)
         for a, b in zip(earliest, latest, strict=True):
             unsure |= (starts <= b) & (ends > a)
-        unsure &= ~segments.whole
-        if low == high or not unsure.any():
+        if low == high or not (unsure & ~segments.whole).any():
             break
         edges = np.flatnonzero(np.diff(np.concatenate(([0], unsure, [0]))))
         # The widest segment of each stretch is halved at least, so the search ends.

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
-from postlake.llm import bpe, chat, decontamination, licenses, near_duplicates, personal_data, quality, sharding, token_counts, toxicity
+from postlake.llm import bpe, chat, decontamination, licenses, near_duplicates, personal_data, quality, quality_rules, sharding, token_counts, toxicity
 
 JOBS = [
     toxicity.document_toxicity,
@@ -15,12 +15,13 @@ JOBS = [
     token_counts.document_token_counts,
     near_duplicates.document_near_duplicates,
     quality.document_quality,
+    quality_rules.document_quality_scores,
     personal_data.document_personal_data,
     decontamination.document_contamination,
     corpus_pipeline.run,
 ]
 # Names that the operators use for columns of their own.
-CLASHING = ["node", "root", "place", "size", "shard", "chunk", "spans", "start", "hits", "toxic", "word", "n", "host", "licenses", "row_key", "label", "pivot", "found", "_key"]
+CLASHING = ["node", "root", "place", "size", "shard", "chunk", "spans", "start", "hits", "toxic", "word", "n", "host", "licenses", "row_key", "label", "pivot", "found", "_key", "_row_key", "_spans", "all_spans", "document", "measured", "good", "score"]
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars int, " + ", ".join(f"{c} string" for c in CLASHING)
 OTHERS = {
     "labels": "doc_id bigint, quality int, toxic int, text string",

@@ -147,6 +147,27 @@ def test_new_identifiers_dont_speak_against_their_context(spark, documents):
     assert [clean[i] for i in range(12, 16)] == texts[12:]
 
 
+def test_keys_that_look_random_are_found_where_they_stand_for_keys(spark, documents):
+    made = random.Random(2)
+    key = lambda: "".join(made.choices("0123456789abcdef", k=40))  # made up, opens nothing
+    texts = [f'so w{i} token = "{key()}" and more' for i in range(6)] + [f"see the file {key()} here" for _ in range(2)] + [f"see the file {w} here" for w in "abcdef"]
+    texts += ['then token = "k-2291-44" follows', "tokens = 12 or so"]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(spark.createDataFrame(*documents(texts))).collect()}
+    assert [clean[i] for i in range(6)] == [f'so w{i} token = "[IDENTIFIER]" and more' for i in range(6)]
+    assert clean[14] == 'then token = "[IDENTIFIER]" follows'
+    assert [clean[i] for i in (*range(6, 14), 15)] == [*texts[6:14], texts[15]]
+
+
+def test_trust_spreads_until_nothing_new_is_found(spark, documents):
+    # Made-up chain: each context shares its numbers with the next one only.
+    number = lambda step, i: f"Q{step}{i}77-{step}1"
+    texts = [f"context zero +49 30 55512{i}0 end" for i in range(8)] + [f"context zero {number(0, i)} end" for i in range(8)]
+    for step in range(6):
+        texts += [f"context step{chr(97 + step)} {number(s, i)} end" for s in (step, step + 1) for i in range(8)]
+    clean = [r["text"] for r in personal_data.without_personal_data(spark.createDataFrame(*documents(texts))).collect()]
+    assert not any("77-" in text for text in clean)
+
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
