@@ -5,47 +5,26 @@ several batches hold.  So what a log says depends neither on how the records wer
 into batches nor on their order, and no state has to be kept between batches.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 DEFAULT_TRIGGER = "5 seconds"
 
 
-def start_log(rows: DataFrame, path: str, checkpoint: str, key: list[str], available_now: bool = True, then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Write a stream to the log at `path`, one row for each `key`, until caught up or stopped.
-
-    `then` is called with the logged rows and the number of each batch, again if it is replayed.
-    """
+def start_log(rows: DataFrame, path: str, checkpoint: str, key: list[str], available_now: bool = True) -> StreamingQuery:
+    """Write a stream to the log at `path`, one row for each `key` in a batch, until caught up or stopped."""
     # An empty first folder lets readers begin before the first batch is in.
     rows.sparkSession.createDataFrame([], rows.schema).write.mode("ignore").parquet(f"{path}/batch=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.dropDuplicates(key).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-        if then is not None:
-            then(batch.sparkSession.read.schema(rows.schema).parquet(f"{path}/batch={batch_id}"), batch_id)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=DEFAULT_TRIGGER)
     return writer.start()
 
 
-def add_unseen(rows: DataFrame, batch_id: int, path: str, key: str) -> None:
-    """Write the rows of a batch whose `key` no earlier batch has written under `path`.
-
-    `rows` has each key once.  Only earlier batches count, so a replayed batch writes the
-    same rows again, in place of its own.
-    """
-    spark = rows.sparkSession
-    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(f"{path}/batch=-1")
-    written = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
-    earlier = written.where(F.col("batch") < batch_id).select(key)
-    rows.join(earlier, key, "left_anti").write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
 def read_log(spark: SparkSession, path: str, schema: T.StructType, key: list[str]) -> DataFrame:
     """The rows logged so far, one for each `key`."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).dropDuplicates(key)

@@ -7,10 +7,9 @@ DataFrame.  Production deployments start the same queries on
 `read_kafka_messages` with a processing-time trigger.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postlake.operators import posts as post_ops
 from postlake.operators import versions
@@ -19,6 +18,8 @@ from postlake.sources.stream import read_file_messages
 from postlake.sources.tables import table_path
 from postlake.streaming import batch_log, ingest, windows
 
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     # As a pattern, the path stands for a single file as well as for a folder of part files.
@@ -44,9 +45,9 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_metrics(spark, paths)
 
 
-def _logged(spark: SparkSession, rows: DataFrame, out: str, key: list[str], then: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+def _logged(spark: SparkSession, rows: DataFrame, out: str, key: list[str]) -> DataFrame:
     """Run a stream into the log under `out` until caught up, and read the log."""
-    batch_log.start_log(rows, f"{out}/log", f"{out}/checkpoint", key, then=then).awaitTermination()
+    batch_log.start_log(rows, f"{out}/log", f"{out}/checkpoint", key).awaitTermination()
     return batch_log.read_log(spark, f"{out}/log", rows.schema, key)
 
 
@@ -96,21 +97,35 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _first_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both the table of first deliveries and the notifications hold of each valid record."""
+    return post_ops.valid_deliveries(_messages(spark, data_dir)).select(
+        "id", "partition", "offset", "timestamp", "author_id", "text"
+    )
+
+
+def notify_new_posts(spark: SparkSession, data_dir: str, out: str) -> StreamingQuery:
+    """Write each post id under `notifications` in `out` when it is first read, and never again.
+
+    The ids notified so far are the stream's state.  They lie on the executors' disks, with
+    their changes in the checkpoint, so a batch looks up its own ids only.
+    """
+    # In a session of its own, so that other streams keep their state as they do.
+    own = spark.newSession()
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
+    new = _first_columns(own, data_dir).dropDuplicates(["id"])
+    return batch_log.start_log(new, f"{out}/notifications", f"{out}/notified", ["id"])
+
+
 def first_seen_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each post id once, at its earliest valid delivery; new ids are notified as they come in.
 
     The stream logs every valid delivery; which one came first is decided when the log is
-    read, so an earlier delivery in a later batch still counts.  Each batch also writes one
-    notification for every id that is new in it, under `notifications` in `out_dir`.  With an
-    `out_dir` used before, the stream resumes and notifies only ids not notified yet.
+    read, so an earlier delivery in a later batch still counts.  With an `out_dir` used
+    before, both the log and the notifications go on from where they stopped.
     """
     out = (out_dir or new_work_dir(spark, "first_seen_posts")).rstrip("/")
-
-    def notify(deliveries: DataFrame, batch_id: int) -> None:
-        earliest = F.min(F.struct("timestamp", "partition", "offset", "author_id", "text")).alias("first")
-        batch_log.add_unseen(deliveries.groupBy("id").agg(earliest).select("id", "first.*"), batch_id, f"{out}/notifications", "id")
-
-    valid = post_ops.valid_deliveries(_messages(spark, data_dir)).select(
-        "id", "partition", "offset", "timestamp", "author_id", "text"
-    )
-    return first_deliveries(_logged(spark, valid, out, post_ops.DELIVERY_KEY, notify))
+    notifying = notify_new_posts(spark, data_dir, out)
+    first = first_deliveries(_logged(spark, _first_columns(spark, data_dir), out, post_ops.DELIVERY_KEY))
+    notifying.awaitTermination()
+    return first

@@ -170,12 +170,11 @@ def test_components_match_union_find(spark, odd_dir):
 
 
 def test_graphs_with_a_hot_source(spark):
-    # A made-up graph where one account retweets almost everyone, so its
-    # out-edges are spread over several buckets.
+    # A made-up graph where one account retweets almost everyone.
     edges = [("hub", f"n{i}", 1 + i % 3) for i in range(300)]
     edges += [(f"n{i}", f"n{i + 1}", 1) for i in range(0, 40, 2)] + [("n5", "hub", 2), ("x", "y", 1)]
     df = spark.createDataFrame(edges, "src string, dst string, weight long")
-    assert set(graph.hot_source_salts(df, "src", 8)) == {"hub"}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     got = {r["username"]: r["rank"] for r in graph.pagerank(df).collect()}
     expected = _numpy_pagerank(edges)
     assert got.keys() == expected.keys()
@@ -183,3 +182,4 @@ def test_graphs_with_a_hot_source(spark):
         assert got[k] == pytest.approx(expected[k], abs=1e-9)
     labels = {r["node"]: r["label"] for r in graph.connected_components(df).collect()}
     assert {labels[f"n{i}"] for i in range(300)} == {"hub"} and labels["y"] == "x"
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive

@@ -144,9 +144,10 @@ def test_each_new_post_is_notified_once_across_restarts_and_replays(spark, odd_d
     assert read() == sorted({r["id"] for r in deliveries})
     batches = {r["batch"] for r in spark.read.parquet(f"{out}/notifications").select("batch").distinct().collect()}
     assert batches == {0, 1}
-    for batch_id in (0, 1):
-        again = spark.read.parquet(f"{out}/log/batch={batch_id}").groupBy("id").agg(F.min("timestamp").alias("timestamp"))
-        batch_log.add_unseen(again, batch_id, f"{out}/notifications", "id")
+    # As after a crash between a batch's output and its commit: the last batch runs again.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{out}/notified/commits/{name}")
+    jobs.notify_new_posts(spark, folder, out).awaitTermination()
     assert read() == sorted({r["id"] for r in deliveries})
 
 
