@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which `run` writes as
 Parquet and reads again as the next stage's `docs`.  All but the last return the columns
-of their input.
+of their input.  A null text counts as an empty one: it is neither toxic nor changed, and
+has no tokens.  Repeated rows, and all empty texts, are copies, of which one stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from postlake.llm.near_duplicates import without_near_duplicates
 from postlake.llm.personal_data import without_personal_data
 from postlake.llm.tokenizer_files import tokenizer_file
 from postlake.llm.toxicity import toxicity, train
-from postlake.llm.words import read_table, written
+from postlake.llm.words import read_table, unused_name, written
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -37,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages they share with the benchmark."""
-    found = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), into="_hits")
-    return _counted(found.withColumn("text", without_spans(F.col("text"), F.col("_hits.spans"))).drop("_hits"))
+    hits = unused_name(docs, "hits")
+    found = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), into=hits)
+    return _counted(found.withColumn("text", without_spans(F.col("text"), F.col(hits)["spans"])).drop(hits))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -76,12 +76,23 @@ def parsed_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.slice(blocks, 1, F.size(blocks) - 1), block))
 
 
+def learned_text(formatted: Column, loss_mask: Column) -> Column:
+    """The characters of a formatted conversation that its mask marks, as they were in the turns."""
+    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("texts"))
+
+    def cut(state: Column, stretch: Column) -> Column:
+        begin = state["at"] + stretch["skipped"]
+        found = F.when(stretch["learned"] > 0, unescaped(F.substr(formatted, begin, stretch["learned"]))).otherwise("")
+        return F.struct((begin + stretch["learned"]).alias("at"), F.array_append(state["texts"], found).alias("texts"))
+
+    return F.aggregate(loss_mask, start, cut, lambda state: F.array_join(state["texts"], ""))
+
+
 def conversation_digests(formatted: DataFrame, conversation: str = "conv_id") -> DataFrame:
     """What reading formatted conversations back gives: digests of all turns and of the learned text."""
-    read = formatted.select(conversation, F.length("formatted").cast("long").alias("formatted_chars"), parsed_turns(F.col("formatted")).alias("turns"), "loss_mask")
+    read = formatted.select(conversation, F.length("formatted").cast("long").alias("formatted_chars"), parsed_turns(F.col("formatted")).alias("turns"), learned_text(F.col("formatted"), F.col("loss_mask")).alias("learned"))
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.zip_with("turns", "loss_mask", lambda t, m: F.when(m["learned"] > 0, t["text"]).otherwise("")), "")
-    read = read.select(conversation, "formatted_chars", F.size("turns").cast("long").alias("n_turns"), turns.alias("all"), learned.alias("learned"))
+    read = read.select(conversation, "formatted_chars", F.size("turns").cast("long").alias("n_turns"), turns.alias("all"), "learned")
     return read.select(
         conversation,
         "n_turns",

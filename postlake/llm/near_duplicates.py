@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from postlake.llm.words import BLANK_SEPARATED, chunks, frugal, read_table, window_hashes, written
+from postlake.llm.words import BLANK_SEPARATED, chunks, frugal, read_table, unused_name, window_hashes, written
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -245,10 +245,11 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
 def without_near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each group, that with the least key; columns stay as they are."""
     nodes, _ = near_duplicates(documents, text, key)
-    kept = nodes.groupBy("root").agg(F.min_by("node", F.struct(F.col("least_key").isNull(), "least_key", "node")).alias("_node"))
-    first = Window.partitionBy("_node").orderBy(F.col(key).asc_nulls_last())
-    one = documents.withColumn("_node", F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))).withColumn("_number", F.row_number().over(first))
-    return one.where(F.col("_number") == 1).join(kept.select("_node"), "_node", "left_semi").select(*documents.columns)
+    node, number = unused_name(documents, "node"), unused_name(documents, "number")
+    kept = nodes.groupBy("root").agg(F.min_by("node", F.struct(F.col("least_key").isNull(), "least_key", "node")).alias(node))
+    first = Window.partitionBy(node).orderBy(F.col(key).asc_nulls_last())
+    one = documents.withColumn(node, F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))).withColumn(number, F.row_number().over(first))
+    return one.where(F.col(number) == 1).join(kept.select(node), node, "left_semi").select(*documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, or that with underscores after it if the table has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """`df` written under the shared checkpoint folder and read back.
 

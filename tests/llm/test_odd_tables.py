@@ -21,7 +21,7 @@ JOBS = [
     corpus_pipeline.run,
 ]
 # Names that the operators use for columns of their own.
-CLASHING = ["node", "root", "place", "size", "shard", "chunk", "spans", "start", "hits", "toxic", "word", "n", "host", "licenses", "row_key", "label", "pivot", "found", "_key", "_row_key", "_spans", "all_spans", "document", "measured", "good", "score"]
+CLASHING = ["node", "root", "place", "size", "shard", "chunk", "spans", "start", "hits", "toxic", "word", "n", "host", "licenses", "row_key", "label", "pivot", "found", "_key", "_hits", "_node", "_number", "number", "_row_key", "_spans", "all_spans", "document", "measured", "good", "score"]
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars int, " + ", ".join(f"{c} string" for c in CLASHING)
 OTHERS = {
     "labels": "doc_id bigint, quality int, toxic int, text string",
@@ -60,6 +60,14 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, sf_small):
     assert before * 0.5 < len(rows) <= before and all(r["restored"] for r in rows)
 
 
+def test_columns_of_any_name_pass_through_the_stages(spark, data_dir):
+    rows = [(i, " ".join(f"{w}{chr(97 + i)}" for w in ("plain", "words", "only", "here", "stand", "today")), "en", "s", 41, *[f"{c} {i}" for c in CLASHING]) for i in range(3)]
+    folder = data_dir(labels=([], OTHERS["labels"]), benchmark=([("q", "none of that", 1)], OTHERS["benchmark"]))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, spark.createDataFrame(rows, DOCUMENTS), folder)
+        assert sorted((r[0], r[1], *r[5:]) for r in kept.collect()) == [(r[0], r[1], *r[5:]) for r in rows], name
+
+
 def test_pipeline_on_the_odd_tables(spark, odd_dir):
     if not os.path.exists(f"{odd_dir}/documents.parquet"):
         pytest.skip("no odd documents")
