@@ -7,8 +7,9 @@ reaches `TARGET_RECALL`; that expectation comes from the verified links themselv
 likely each was to be found.
 
 Equal texts are joined once, so a text with a thousand copies costs as much as one.
-Candidates are compared in groups that are split into blocks, each pair of blocks in a
-task of its own, and only sums and a spanning forest of the links leave the task.  So no
+Candidate groups are first split by the rarest 5-grams of their texts, so texts that only
+share boilerplate aren't compared.  What is left is compared in blocks, each pair of blocks in
+a task of its own, and only sums and a spanning forest of the links leave the task.  So no
 link between different texts is dropped, and none is written out one by one.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from postlake.llm.words import BLANK_SEPARATED, chunks, frugal, read_table, unused_name, window_hashes, written
+from postlake.operators.rare_members import rare_links, shared_places
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -151,10 +153,6 @@ def _compared(members: list[tuple[bytes, int, int, np.ndarray]], one_block: bool
 
 def _verified(candidates: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     """Exact links of each candidate: (node, peer, n_links, found, expected)."""
-    sizes = candidates.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
-    blocks = candidates.join(sizes, "root").withColumn("n_blocks", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int"))
-    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-
     kept = _node_filter(candidates)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,24 +162,32 @@ def _verified(candidates: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
             for chunk in chunks(batch.column(2)):
                 hashes, document = _shingles(chunk)
                 cuts = np.searchsorted(document, np.arange(chunk.count + 1))
-                rows = [np.unique(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(chunk.first, chunk.count), pa.array(rows, pa.binary())], ["node", "shingles"])
-
-    sets = texts.select(_filter_bit(F.col("node")), "node", "text").mapInArrow(frugal(shingle), "node binary, shingles binary")
-    sets = sets.groupBy("node").agg(F.any_value("shingles").alias("shingles"))  # one for all copies
+                sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(cuts, cuts[1:], strict=False)]
+                offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                rows = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(chunk.first, chunk.count), rows], ["node", "members"])
+
+    sets = texts.select(_filter_bit(F.col("node")), "node", "text").mapInArrow(frugal(shingle), "node binary, members array<bigint>")
+    sets = sets.groupBy("node").agg(F.any_value("members").alias("members"))  # one for all copies
+    sets = candidates.join(sets, "node").select(F.xxhash64("root").alias("group"), "node", "copies", "members")
+    sets = written(sets, "forest-sets")
+    groups = connected(rare_links(sets, MIN_SIMILARITY), "forest-rare")
+    sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("n_blocks"))
+    blocks = groups.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    pairs = blocks.join(sets, "node").select("root", "node", "copies", "block", "shingles", other.alias("other"))
-    pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "copies", "block", "shingles")
+    pairs = blocks.join(sets, "node").select("root", "node", "copies", "block", "members", other.alias("other"))
+    pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "copies", "block", "members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, group, members = [], None, []
         for batch in batches:
-            for root, low, high, node, copies, block, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            *known, sets = batch.columns
+            for root, low, high, node, copies, block, shingles in zip(*(c.to_pylist() for c in known), sets, strict=True):
                 if (root, low, high) != group:
                     if len(members) > 1:
                         links += _compared(members, group[1] == group[2], depth)
                     group, members = (root, low, high), []
-                members.append((node, copies, block, np.frombuffer(shingles, np.uint64)))
+                members.append((node, copies, block, shingles.values.to_numpy()))
             if links:
                 yield _link_batch(links)
                 links = []
@@ -227,9 +233,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     while True:
         places = labelled.select("node", F.posexplode("labels").alias("tree", "label"))
         places = places.select("node", F.xxhash64("tree", F.substring("label", 1, 2 * depth)).alias("place"))
-        pivots = places.groupBy("place").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where(F.col("pivot") != F.col("last"))
-        edges = places.join(pivots, "place").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-        candidates = connected(edges, "forest-candidates").join(distinct.select("node", "copies"), "node")
+        candidates = connected(shared_places(places), "forest-candidates").join(distinct.select("node", "copies"), "node")
         links = written(_verified(candidates, texts, depth), "forest-links")
         found, expected = links.agg(F.sum("found"), F.sum("expected")).first()
         if depth == 1 or not found or found >= TARGET_RECALL * expected:
