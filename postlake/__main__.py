@@ -14,6 +14,7 @@ import sys
 
 from postlake.plans import (
     authors,
+    changes,
     discussions,
     feed_audit,
     keyword_index,
@@ -22,9 +23,12 @@ from postlake.plans import (
     near_duplicates,
     post_reports,
     rebuild,
+    recovery,
     retweets,
+    search,
     store_jobs,
     table_jobs,
+    topics,
 )
 from postlake.session import build_session
 from postlake.streaming import jobs as streaming_jobs
@@ -32,6 +36,7 @@ from postlake.streaming import jobs as streaming_jobs
 JOB_MODULES = [
     post_reports,
     authors,
+    changes,
     discussions,
     feed_audit,
     keyword_index,
@@ -39,9 +44,12 @@ JOB_MODULES = [
     language,
     near_duplicates,
     rebuild,
+    recovery,
     retweets,
+    search,
     store_jobs,
     table_jobs,
+    topics,
     streaming_jobs,
 ]
 

@@ -22,7 +22,7 @@ from postlake.functions import geo, text, times
 # Reasons a non-empty record cannot become a post, in the order they are tested.
 REJECT_REASONS = ("blank", "malformed", "missing_data", "missing_id", "bad_created_at")
 
-_JSON_OPTIONS = {
+JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
     "allowSingleQuotes": "false",
@@ -37,7 +37,7 @@ def drop_empty(messages: DataFrame) -> DataFrame:
     return messages.where(F.length("value") > 0)
 
 
-def _with_envelope(messages: DataFrame) -> DataFrame:
+def _with_envelope(messages: DataFrame, read_places: bool = True) -> DataFrame:
     """Add `_parsed`: whether each JSON value is `corrupt`, and its `data` and `includes`.
 
     The value is parsed between brackets and before a closing null.  So whatever follows the
@@ -46,11 +46,13 @@ def _with_envelope(messages: DataFrame) -> DataFrame:
     each value is parsed exactly once.
     """
     framed = F.concat(F.lit('{"values":['), F.col("value"), F.lit(",null]}"))
-    parsed = F.from_json(framed, schemas.FRAMED_ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    return messages.select("*", F.explode(F.transform(F.array(parsed), _typed)).alias("_parsed"))
+    schema = schemas.FRAMED_ENVELOPE_SCHEMA if read_places else schemas.PLACELESS_ENVELOPE_SCHEMA
+    parsed = F.from_json(framed, schema, JSON_OPTIONS)
+    typed = F.transform(F.array(parsed), lambda found: _typed(found, read_places))
+    return messages.select("*", F.explode(typed).alias("_parsed"))
 
 
-def _typed(parsed: Column) -> Column:
+def _typed(parsed: Column, read_places: bool) -> Column:
     values = parsed.getField("values")
     envelope = F.get(values, 0)
     data, includes = envelope.getField("data"), envelope.getField("includes")
@@ -61,7 +63,7 @@ def _typed(parsed: Column) -> Column:
     )
     fits = parsed.getField(schemas.CORRUPT_FIELD).isNull() & F.coalesce(one_object, F.lit(False)) & well_typed
     users = F.transform(users, lambda user: _as_text(user, schemas.USER_FIELDS))
-    places = includes.getField("places")
+    places = includes.getField("places") if read_places else F.lit(None).cast(schemas.PLACES_TYPE)
     return F.struct(
         (~fits).alias("corrupt"),
         _as_text(data, schemas.DATA_FIELDS).alias("data"),
@@ -128,11 +130,12 @@ def reject_reason(value: Column, corrupt: Column, data: Column, timestamp_ms: Co
     )
 
 
-def classify(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
+def classify(messages: DataFrame, keep_empty: bool = False, read_places: bool = True) -> DataFrame:
     """Every non-empty record with its input columns, `reason` and the post columns.
 
     Post columns are meaningful only where `reason` is null.  With `keep_empty`,
-    null and empty values are kept too, with the reason 'empty'.  Copies of a
+    null and empty values are kept too, with the reason 'empty'.  Without
+    `read_places`, included places count as absent, whatever they hold.  Copies of a
     record are kept; callers decide whether to collapse them.  Everything is one
     projection over the parsed envelope.
     """
@@ -143,7 +146,7 @@ def classify(messages: DataFrame, keep_empty: bool = False) -> DataFrame:
     if keep_empty:
         reason = F.when(F.coalesce(F.length("value"), F.lit(0)) == 0, F.lit("empty")).otherwise(reason)
     source = messages if keep_empty else drop_empty(messages)
-    return _with_envelope(source).select(
+    return _with_envelope(source, read_places).select(
         *[F.col(c) for c in messages.columns], reason.alias("reason"), *fields
     )
 

@@ -40,6 +40,20 @@ FRAMED_ENVELOPE_SCHEMA = T.StructType(
     [T.StructField("values", T.ArrayType(_ENVELOPE)), T.StructField(CORRUPT_FIELD, T.StringType())]
 )
 
+# The same without places, so that a message with unreadable ones can still be read.
+PLACELESS_ENVELOPE_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            "values",
+            T.ArrayType(
+                T.StructType([T.StructField("data", _DATA), T.StructField("includes", T.StructType([_INCLUDES["users"]]))])
+            ),
+        ),
+        T.StructField(CORRUPT_FIELD, T.StringType()),
+    ]
+)
+PLACES_TYPE = _INCLUDES["places"].dataType
+
 # Flat post row, in column order.
 POST_SCHEMA = T.StructType(
     [
