@@ -1,9 +1,11 @@
 """Approximate and learned jobs checked against their stated error bounds."""
 
 import bisect
+import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlake.plans import language, near_duplicates, post_reports
 
@@ -92,3 +94,13 @@ def test_language_classifier_held_out_accuracy(spark, test_data_dir):
     assert held_out and sum(r["lang"] == r["predicted"] for r in held_out) / len(held_out) >= 0.9
     codes = {r["lang"] for r in held_out}
     assert all(r["predicted"] in codes or r["lang"] is None for r in rows)
+
+
+def test_long_posts_are_cut_into_trigrams_in_linear_time(spark):
+    # Made-up texts; the second is so long that work for each piece over the whole text would take minutes.
+    texts = ["Aé🚀", "", "ab" * 200_000]
+    started = time.monotonic()
+    rows = language.with_trigrams(spark.createDataFrame([(t,) for t in texts], "text string"), F.col("text")).collect()
+    assert [r["grams"] for r in rows[:2]] == [["  a", " aé", "aé🚀", "é🚀 ", "🚀  "], ["   ", "   "]]
+    assert len(rows[2]["grams"]) == 400_002 and rows[2]["grams"][-1] == "b  "
+    assert time.monotonic() - started < 60
