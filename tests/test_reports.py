@@ -183,3 +183,15 @@ def test_graphs_with_a_hot_source(spark):
     labels = {r["node"]: r["label"] for r in graph.connected_components(df).collect()}
     assert {labels[f"n{i}"] for i in range(300)} == {"hub"} and labels["y"] == "x"
     assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
+def test_pagerank_of_few_edges_needs_few_tasks(spark):
+    edges = [("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("d", "a", 1.0), ("c", "e", 3.0)]
+    context = spark.sparkContext
+    context.setJobGroup("few edges", "PageRank of five edges")
+    assert graph.pagerank(spark.createDataFrame(edges, "src string, dst string, weight double")).count() == 5
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("few edges") for stage in tracker.getJobInfo(job).stageIds}
+    # A task for every shuffle partition in every power step would make thousands.
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 1000
