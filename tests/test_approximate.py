@@ -1,8 +1,10 @@
 """Approximate and learned jobs checked against their stated error bounds."""
 
 import bisect
+import random
 import time
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,16 @@ def test_similar_texts_are_linked_whatever_else_is_in_their_band(spark, monkeypa
     assert len(near) >= 12 and {tuple(sorted(r)) for r in found} == near
 
 
+def test_unlike_texts_are_compared_in_little_room(spark):
+    # Made-up texts of random letters; their 4-grams take many times the room of the texts.
+    letters = random.Random(1)
+    rows = [(i, "".join(letters.choices("abcdefghijklmnop", k=300))) for i in range(400)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = sum(f.stat().st_size for f in folder.rglob("part-*"))
+    assert near_duplicates.similar_texts(spark.createDataFrame(rows, "text_key bigint, norm string")).isEmpty()
+    assert sum(f.stat().st_size for f in folder.rglob("part-*")) - before < 3 * 300 * 400
+
+
 def test_quantiles_and_distinct_counts_within_bounds(spark, test_data_dir, current_rows):
     import os
 
