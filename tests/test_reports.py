@@ -195,3 +195,22 @@ def test_pagerank_of_few_edges_needs_few_tasks(spark):
     stages = {stage for job in tracker.getJobIdsForGroup("few edges") for stage in tracker.getJobInfo(job).stageIds}
     # A task for every shuffle partition in every power step would make thousands.
     assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 1000
+
+
+def test_pagerank_shuffles_once_a_step(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_PARTITION", 4, raising=False)
+    # Made-up accounts: most only retweet, so their edges count in the first and last step alone.
+    edges = [("a", "b", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("c", "e", 3.0)] + [(f"s{i}", "a", 1.0) for i in range(3000)]
+    df = spark.createDataFrame(edges, "src string, dst string, weight double")
+    context = spark.sparkContext
+    tracker = context.statusTracker()
+
+    def stages_run(steps):
+        group = f"{steps} steps"
+        context.setJobGroup(group, "PageRank of one block")
+        graph.pagerank(df, tol=1e9, block=steps)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(tracker.getStageInfo(stage).numCompletedTasks > 0 for stage in stages)
+
+    assert stages_run(12) - stages_run(4) == 8
